@@ -275,12 +275,21 @@ def run_user_insert(
         "request_id", "received_at", F.col("error").alias("reason"), F.lit(run).alias("run")
     )
     rejected.write.mode("append").partitionBy("run").parquet(f"{table_dir}/quarantine")
-    written = spark.read.parquet(f"{table_dir}/rows/run={run}")
+    written = _rows_of_run(spark, table_dir, run, new_rows)
     summary = written.agg(
         F.count("*").alias("accepted"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
     ).select(F.lit(run).alias("run"), F.current_timestamp().alias("committed_at"), "*")
     summary.coalesce(1).write.mode("append").parquet(f"{table_dir}/runs")
-    return _run_rows(written.withColumn("run", F.lit(run)))
+    return _run_rows(written)
+
+
+def _rows_of_run(spark: SparkSession, table_dir: str, run: str, like: DataFrame) -> DataFrame:
+    """Rows appended under ``run`` (an empty run writes no files)."""
+    try:
+        rows = spark.read.parquet(f"{table_dir}/rows")
+    except AnalysisException:
+        return spark.createDataFrame([], like.schema)
+    return rows.filter(F.col("run") == run)
 
 
 def _run_rows(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchflow.operators.columns import with_columns_once
 from batchflow.functions.text import (
     parse_int32,
     require_int32,
@@ -35,8 +36,7 @@ def parse_fact_records(lines: DataFrame, col: str = "value") -> DataFrame:
     ``key``, ``f1``, ``f2`` (NULL unless valid).  A line indented before two
     words is valid with the empty key.
     """
-    fields = split_ws(col)
-    parsed = lines.withColumn("_fields", fields).withColumn("nfields", F.size("_fields"))
+    parsed = with_columns_once(lines, {"_fields": split_ws(col)}).withColumn("nfields", F.size("_fields"))
     valid = F.col("nfields") == 3
     return parsed.select(
         *lines.columns,
@@ -52,7 +52,7 @@ def parse_name_records(lines: DataFrame, col: str = "value") -> DataFrame:
     """Names ``KEY<TAB>NAME``: the line is trimmed of U+0000..U+0020, then split
     on each TAB.  ``valid`` means exactly two fields; ``key`` and ``name`` are
     text (NULL unless valid)."""
-    parsed = lines.withColumn("_fields", split_tab(trim_control(col)))
+    parsed = with_columns_once(lines, {"_fields": split_tab(trim_control(col))})
     valid = F.size("_fields") == 2
     return parsed.select(
         *lines.columns,
@@ -71,8 +71,11 @@ def parse_integer_key_names(lines: DataFrame, col: str = "value", strict: bool =
     With ``strict`` a non-empty line whose first field is not an integer fails
     the job instead of giving a NULL key.
     """
-    non_empty = drop_empty_lines(lines, col)
-    first = F.get(split_ws(col), 0)
+    non_empty = with_columns_once(
+        drop_empty_lines(lines, col),
+        {"_first": F.get(split_ws(col), 0), "_fields": split_ws(trim_control(col))},
+    )
+    first = F.col("_first")
     if strict:
         # The guard keeps empty lines out of the check whatever order Spark
         # evaluates predicates in.
@@ -82,14 +85,15 @@ def parse_integer_key_names(lines: DataFrame, col: str = "value", strict: bool =
         )
     else:
         key = parse_int32(first)
-    trimmed_fields = split_ws(trim_control(col))
-    parsed = non_empty.withColumn("key", key).withColumn("_fields", trimmed_fields)
-    valid = F.col("key").isNotNull() & (F.size("_fields") == 2)
+    # The key and validity come out of one step, so no filter on the field
+    # count can run before the key check.
+    valid = key.isNotNull() & (F.size("_fields") == 2)
+    parsed = with_columns_once(non_empty, {"key": key, "valid": valid})
     return parsed.select(
         *lines.columns,
         "key",
-        valid.alias("valid"),
-        F.when(valid, F.get("_fields", 1)).alias("name"),
+        "valid",
+        F.when(F.col("valid"), F.get("_fields", 1)).alias("name"),
     )
 
 
@@ -98,16 +102,11 @@ def parse_integer_key_facts(lines: DataFrame, col: str = "value") -> DataFrame:
     white-space fields; then the first must be a 32-bit integer, else the job
     fails.  Adds ``key`` (INT, NULL unless valid) and ``line`` (the line trimmed
     of U+0000..U+0020, inner white space kept)."""
-    fields = split_ws(col)
-    parsed = lines.withColumn("_fields", fields)
+    parsed = with_columns_once(lines, {"_fields": split_ws(col)})
     valid = F.size("_fields") == 3
     key = F.when(valid, require_int32(F.get("_fields", 0), "fact key is not a 32-bit integer"))
-    return parsed.select(
-        *lines.columns,
-        valid.alias("valid"),
-        key.alias("key"),
-        trim_control(col).alias("line"),
-    )
+    keyed = with_columns_once(parsed, {"valid": valid, "key": key})
+    return keyed.select(*lines.columns, "valid", "key", trim_control(col).alias("line"))
 
 
 def parse_integer_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -115,8 +114,7 @@ def parse_integer_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
     must be 32-bit integers or the job fails; ``rest`` is the text after the
     second separating space (NULL when there is none)."""
     non_empty = drop_empty_lines(lines, col)
-    fields = split_space(col)
-    parsed = non_empty.withColumn("_fields", fields)
+    parsed = with_columns_once(non_empty, {"_fields": split_space(col)})
     message = "integer pair line without two leading 32-bit integers"
     non_empty_line = F.length(col) > 0
     x = F.when(non_empty_line, require_int32(F.coalesce(F.get("_fields", 0), F.lit("")), message))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchflow.functions.json import flat_json, single_object
+from batchflow.operators.columns import with_columns_once
 from batchflow.operators.ordering import with_global_position
 
 # Stored column name -> public field name.  The audit times have no public name.
@@ -122,8 +123,8 @@ def ingest_json(requests: DataFrame, body: str = "body") -> DataFrame:
     doc = F.try_parse_json(b)
     keys = F.json_object_keys(b)
     raw_age = F.get_json_object(b, "$.age")
-    staged = requests.withColumns(
-        {"_doc": doc, "_one": single_object(b), "_keys": keys, "_raw_age": raw_age}
+    staged = with_columns_once(
+        requests, {"_doc": doc, "_one": single_object(b), "_keys": keys, "_raw_age": raw_age}
     )
     v = F.col("_doc")
     age_ok, age = _age_field(v, F.col("_raw_age"))
@@ -142,7 +143,10 @@ def ingest_json(requests: DataFrame, body: str = "body") -> DataFrame:
             F.lit("too long"),
         )
     )
-    staged = staged.withColumn("error", error)
+    staged = with_columns_once(
+        staged, {"error": error, "_name": name, "_age": age, "_sex": sex}
+    )
+    name, age, sex = F.col("_name"), F.col("_age"), F.col("_sex")
     hide = F.coalesce(F.col("error").isin("malformed", "unknown key", "bad age"), F.lit(False))
     decoded = staged.withColumns(
         {

@@ -200,10 +200,12 @@ def int_key_facts(facts: DataFrame) -> DataFrame:
 
 def int_key_join(names: DataFrame, facts: DataFrame) -> DataFrame:
     """Valid facts inner-joined on the integer key to the smallest valid name:
-    ``key, line, name``."""
+    ``key, line, name``, after ``path, offset`` when the facts carry them."""
     valid_names = int_key_names(names).filter("valid").select("key", "name")
-    valid_facts = int_key_facts(facts).filter("valid").select("key", "line")
-    return J.merge_join(valid_facts, valid_names, "key").select("key", "line", "name")
+    keep = ["key", "line"] + [c for c in ("path", "offset") if c in facts.columns]
+    valid_facts = int_key_facts(facts).filter("valid").select(*keep)
+    joined = J.merge_join(valid_facts, valid_names, "key")
+    return joined.select(*keep[2:], "key", "line", "name")
 
 
 def int_key_join_counters(names: DataFrame, facts: DataFrame) -> DataFrame:
@@ -234,13 +236,17 @@ def int_key_join_counters(names: DataFrame, facts: DataFrame) -> DataFrame:
 def run_int_key_join(names: DataFrame, facts: DataFrame, out: str) -> DataFrame:
     """Write ``line<TAB>name`` ordered by key over range-ordered files, and the
     counters under ``out-counters``; fails if ``out`` exists.  Returns
-    ``key, line, name``.  The range layout also splits on the line, so a key
-    holding many facts spreads over several tasks."""
+    ``key, line, name``.  The range layout also splits on the line and the
+    line's position, so a key holding many facts, even many copies of one
+    line, spreads over several tasks."""
     joined = int_key_join(names, facts)
-    ordered = joined.repartitionByRange("key", "line").sortWithinPartitions("key", "line")
+    order = [F.col("key"), F.col("line")]
+    if "path" in facts.columns:
+        order.append(F.xxhash64("path", "offset"))
+    ordered = joined.repartitionByRange(*order).sortWithinPartitions(*order)
     write_lines(ordered, out, ["line", "name"])
     int_key_join_counters(names, facts).coalesce(1).write.mode("errorifexists").json(out + "-counters")
-    return joined
+    return joined.select("key", "line", "name")
 
 
 def reduce_side_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:

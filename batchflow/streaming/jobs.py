@@ -139,6 +139,16 @@ def map_side_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_lookup_join_stream(names, facts, fresh_folder(spark, "lookup-join-stream"))
 
 
+def map_side_join_stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streamed lookup join's counters over the whole stream:
+    ``counter, value`` for facts_read, facts_rejected and rows_written."""
+    names = read_table(spark, tables_dir, "name_lines")
+    facts = stream_table(spark, tables_dir, "fact_lines")
+    out = fresh_folder(spark, "lookup-join-stream")
+    run_lookup_join_stream(names, facts, out)
+    return lookup_stream_counters(spark, out)
+
+
 # -- user lookups ------------------------------------------------------------
 
 

@@ -4,6 +4,7 @@ strict integer parsing and JSON rendering."""
 from batchflow.functions.json import flat_json, single_object
 from batchflow.functions.text import (
     ASCII_WS,
+    ASCII_WS_CHARS,
     ASCII_WS_RUN,
     is_int_text,
     parse_int32,
@@ -18,6 +19,7 @@ from batchflow.functions.text import (
 
 __all__ = [
     "ASCII_WS",
+    "ASCII_WS_CHARS",
     "ASCII_WS_RUN",
     "flat_json",
     "is_int_text",

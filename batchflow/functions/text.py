@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 # The six ASCII white-space characters: space, TAB, LF, VT, FF, CR.  No-break
 # and ideographic spaces are deliberately not in the class.
+ASCII_WS_CHARS = " \t\n\x0b\x0c\r"
 ASCII_WS = r"[ \t\n\x0B\f\r]"
 ASCII_WS_RUN = ASCII_WS + "+"
 
 # Characters U+0000 to U+0020, which a classic string trim removes at both ends.
-_CONTROL_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 # A base-10 32-bit integer as text: optional sign, ASCII digits, leading zeros
 # allowed, nothing else (no blanks).  The range is checked by the cast.
@@ -38,13 +39,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(c: Column | str, separator_regex: str) -> Column:
+def split_fields(c: Column | str, separator_regex: str, separator_chars: str) -> Column:
     """Split ``c`` on ``separator_regex`` with the line-format rules above.
 
-    Returns ``ARRAY<STRING>``; NULL input gives NULL.
+    ``separator_chars`` are the characters a separator consists of; trailing
+    ones are trimmed before splitting.  Returns ``ARRAY<STRING>``; NULL input
+    gives NULL.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{separator_regex})+\\z", "")
+    stripped = F.rtrim(c, F.lit(separator_chars))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -54,23 +57,23 @@ def split_fields(c: Column | str, separator_regex: str) -> Column:
 
 def split_ws(c: Column | str) -> Column:
     """Split on runs of ASCII white space (tokens of a text line)."""
-    return split_fields(c, ASCII_WS_RUN)
+    return split_fields(c, ASCII_WS_RUN, ASCII_WS_CHARS)
 
 
 def split_tab(c: Column | str) -> Column:
     """Split on each TAB."""
-    return split_fields(c, "\t")
+    return split_fields(c, "\t", "\t")
 
 
 def split_space(c: Column | str) -> Column:
     """Split on each single space (one space, one separator)."""
-    return split_fields(c, " ")
+    return split_fields(c, " ", " ")
 
 
 def trim_control(c: Column | str) -> Column:
     """Remove characters U+0000..U+0020 at both ends (tabs and spaces included,
     no-break space kept)."""
-    return F.regexp_replace(_col(c), _CONTROL_EDGES, "")
+    return F.btrim(_col(c), F.lit(CONTROL_CHARS))
 
 
 def is_int_text(c: Column | str) -> Column:

@@ -63,14 +63,21 @@ def frequency_spectrum(counts: DataFrame) -> DataFrame:
     return counts.groupBy("cnt").agg(F.count("*").alias("words"))
 
 
-def approx_distinct(lines: DataFrame, col: str = "value", rsd: float = 0.01) -> DataFrame:
-    """One row: ``distinct_words`` and ``files`` estimated with HyperLogLog++
-    sketches at relative standard deviation ``rsd`` (one pass, no shuffle of
-    tokens; each task sends only its sketch)."""
-    tokens = tokenize(lines, col, keep=["path"])
-    return tokens.agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
-        F.approx_count_distinct("path", rsd).cast("double").alias("files"),
+def approx_distinct(lines: DataFrame, col: str = "value", lg_k: int = 14) -> DataFrame:
+    """One row: ``distinct_words`` and ``files`` estimated with mergeable
+    HyperLogLog sketches of 2^``lg_k`` registers (about 0.8% standard error at
+    14).  Each task sends only its sketch; tokens are sketched from the token
+    rows, files from the line rows, and the two single-row results are folded
+    into one row."""
+    tokens = tokenize(lines, col)
+    words = tokens.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("v"))
+    files = lines.agg(F.hll_sketch_estimate(F.hll_sketch_agg("path", lg_k)).alias("v"))
+    both = words.select(F.lit("words").alias("k"), "v").unionByName(
+        files.select(F.lit("files").alias("k"), "v")
+    )
+    return both.agg(
+        F.max(F.when(F.col("k") == "words", F.col("v"))).cast("double").alias("distinct_words"),
+        F.max(F.when(F.col("k") == "files", F.col("v"))).cast("double").alias("files"),
     )
 
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from batchflow.operators.columns import with_columns_once
 from batchflow.functions.text import (
+    ASCII_WS_CHARS,
+    ASCII_WS_RUN,
     parse_int32,
     require_int32,
+    split_fields,
     split_space,
-    split_tab,
     split_ws,
     trim_control,
 )
@@ -29,6 +31,43 @@ def drop_empty_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     return lines.filter(F.length(col) > 0)
 
 
+# Named separators of the line formats: runs of ASCII white space, one TAB,
+# one space.
+SEPARATORS = {
+    "ws": (ASCII_WS_RUN, ASCII_WS_CHARS),
+    "tab": ("\t", "\t"),
+    "space": (" ", " "),
+}
+
+
+def parse_records(
+    lines: DataFrame,
+    fields: Sequence[str],
+    sep: str = "ws",
+    trim: bool = False,
+    exact: bool = True,
+    col: str = "value",
+) -> DataFrame:
+    """Split each line into the named ``fields``.
+
+    ``sep`` is ``"ws"`` (runs of ASCII white space), ``"tab"`` or ``"space"``;
+    with ``trim`` the line is first trimmed of U+0000..U+0020.  Adds
+    ``nfields`` and ``valid``: exactly ``len(fields)`` fields when ``exact``,
+    at least that many otherwise.  Field columns are NULL unless valid.
+    """
+    regex, chars = SEPARATORS[sep]
+    source = trim_control(col) if trim else F.col(col)
+    parsed = with_columns_once(lines, {"_fields": split_fields(source, regex, chars)})
+    n = F.size("_fields")
+    valid = (n == len(fields)) if exact else (n >= len(fields))
+    return parsed.select(
+        *lines.columns,
+        n.alias("nfields"),
+        valid.alias("valid"),
+        *[F.when(valid, F.get("_fields", i)).alias(name) for i, name in enumerate(fields)],
+    )
+
+
 def parse_fact_records(lines: DataFrame, col: str = "value") -> DataFrame:
     """Facts ``KEY F1 F2`` split on runs of ASCII white space.
 
@@ -36,30 +75,14 @@ def parse_fact_records(lines: DataFrame, col: str = "value") -> DataFrame:
     ``key``, ``f1``, ``f2`` (NULL unless valid).  A line indented before two
     words is valid with the empty key.
     """
-    parsed = with_columns_once(lines, {"_fields": split_ws(col)}).withColumn("nfields", F.size("_fields"))
-    valid = F.col("nfields") == 3
-    return parsed.select(
-        *lines.columns,
-        "nfields",
-        valid.alias("valid"),
-        F.when(valid, F.get("_fields", 0)).alias("key"),
-        F.when(valid, F.get("_fields", 1)).alias("f1"),
-        F.when(valid, F.get("_fields", 2)).alias("f2"),
-    )
+    return parse_records(lines, ["key", "f1", "f2"], "ws", col=col)
 
 
 def parse_name_records(lines: DataFrame, col: str = "value") -> DataFrame:
     """Names ``KEY<TAB>NAME``: the line is trimmed of U+0000..U+0020, then split
     on each TAB.  ``valid`` means exactly two fields; ``key`` and ``name`` are
     text (NULL unless valid)."""
-    parsed = with_columns_once(lines, {"_fields": split_tab(trim_control(col))})
-    valid = F.size("_fields") == 2
-    return parsed.select(
-        *lines.columns,
-        valid.alias("valid"),
-        F.when(valid, F.get("_fields", 0)).alias("key"),
-        F.when(valid, F.get("_fields", 1)).alias("name"),
-    )
+    return parse_records(lines, ["key", "name"], "tab", trim=True, col=col).drop("nfields")
 
 
 def parse_integer_key_names(lines: DataFrame, col: str = "value", strict: bool = False) -> DataFrame:

@@ -19,25 +19,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is broadcast to every task.  A lookup row
-# here is a key and a short name, so this bound keeps a broadcast well under a
-# few hundred MB.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest lookup table, in rows, that is broadcast to every task.  Lookup rows
+# here are a key and a few short fields (well under 200 bytes), so a broadcast
+# stays under about 200 MB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def fits_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> bool:
+    """True when ``df`` provably has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    table that is read anyway.
+    ``bound`` is a table with at least as many rows as ``df`` (for a lookup
+    built from a file, the file's lines); counting it is cheap (a parquet row
+    count reads only file footers) and avoids computing ``df`` twice.  Without
+    a bound ``df`` itself is counted with a distributed count.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return (bound if bound is not None else df).count() <= max_rows
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """``broadcast(df)`` when ``df`` is proven small, else ``df`` unchanged (a
-    shuffle join then applies)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    shuffle join then applies, with adaptive skew splitting)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, bound) else df
 
 
 def last_value_per_key(
@@ -64,15 +70,16 @@ def broadcast_lookup_join(
     lookup: DataFrame,
     key: str,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Left outer many-to-one equi-join of ``facts`` with ``lookup`` on ``key``.
 
     Every fact yields exactly one row; unmatched facts get NULL lookup columns.
     ``lookup`` must have unique keys.  It is broadcast when it has at most
     ``max_rows`` rows; otherwise both sides are shuffled and adaptive execution
-    splits skewed fact keys.
+    splits skewed fact keys.  ``bound`` is as in :func:`fits_broadcast`.
     """
-    return facts.join(checked_broadcast(lookup, max_rows), key, "left")
+    return facts.join(checked_broadcast(lookup, max_rows, bound), key, "left")
 
 
 def merge_join(
@@ -81,6 +88,7 @@ def merge_join(
     key: str,
     value: str = "name",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Inner many-to-one equi-join using one ``value`` per key: the smallest.
 
@@ -90,7 +98,7 @@ def merge_join(
     execution splits skewed fact keys.
     """
     one_per_key = names.groupBy(key).agg(F.min(value).alias(value))
-    return facts.join(checked_broadcast(one_per_key, max_rows), key, "inner")
+    return facts.join(checked_broadcast(one_per_key, max_rows, bound), key, "inner")
 
 
 def lookup_by_key(
@@ -98,6 +106,7 @@ def lookup_by_key(
     table: DataFrame,
     key: str,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Each request row with the table row of its key and ``found``.
 
@@ -105,5 +114,5 @@ def lookup_by_key(
     columns and ``found = false``.
     """
     marked = table.withColumn("found", F.lit(True))
-    joined = requests.join(checked_broadcast(marked, max_rows), key, "left")
+    joined = requests.join(checked_broadcast(marked, max_rows, bound), key, "left")
     return joined.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))

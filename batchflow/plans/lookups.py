@@ -50,7 +50,7 @@ def lookup_join(names: DataFrame, facts: DataFrame) -> DataFrame:
     ``key, name, f1, f2``."""
     valid = R.parse_fact_records(facts).filter("valid").select("key", "f1", "f2")
     lookup = name_lookup(names).select("key", "name")
-    return J.broadcast_lookup_join(valid, lookup, "key").select("key", "name", "f1", "f2")
+    return J.broadcast_lookup_join(valid, lookup, "key", bound=names).select("key", "name", "f1", "f2")
 
 
 def lookup_join_counters(names: DataFrame, facts: DataFrame) -> DataFrame:
@@ -101,16 +101,18 @@ def facts_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     join sees one row per key."""
     valid = R.parse_fact_records(_facts(spark, tables_dir)).filter("valid")
     per_key = valid.groupBy("key").agg(F.count("*").alias("facts"))
-    lookup = name_lookup(_names(spark, tables_dir)).select("key", "name")
-    return J.broadcast_lookup_join(per_key, lookup, "key").select("key", "name", "facts")
+    names = _names(spark, tables_dir)
+    lookup = name_lookup(names).select("key", "name")
+    return J.broadcast_lookup_join(per_key, lookup, "key", bound=names).select("key", "name", "facts")
 
 
 def unmatched_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact key texts with no valid name line: ``key, facts``."""
     valid = R.parse_fact_records(_facts(spark, tables_dir)).filter("valid")
     per_key = valid.groupBy("key").agg(F.count("*").alias("facts"))
-    keys = R.parse_name_records(_names(spark, tables_dir)).filter("valid").select("key").distinct()
-    return per_key.join(J.checked_broadcast(keys), "key", "left_anti")
+    names = _names(spark, tables_dir)
+    keys = R.parse_name_records(names).filter("valid").select("key").distinct()
+    return per_key.join(J.checked_broadcast(keys, bound=names), "key", "left_anti")
 
 
 def last_name_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,11 +150,12 @@ def key_text_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``key, int_key, facts``."""
     valid = R.parse_fact_records(_facts(spark, tables_dir)).filter("valid")
     per_key = valid.groupBy("key").agg(F.count("*").alias("facts"))
-    name_keys = R.parse_name_records(_names(spark, tables_dir)).filter("valid").select("key").distinct()
-    missing = per_key.join(J.checked_broadcast(name_keys), "key", "left_anti")
+    names = _names(spark, tables_dir)
+    name_keys = R.parse_name_records(names).filter("valid").select("key").distinct()
+    missing = per_key.join(J.checked_broadcast(name_keys, bound=names), "key", "left_anti")
     name_ints = name_keys.select(parse_int32("key").alias("int_key")).dropna().distinct()
     with_int = missing.withColumn("int_key", parse_int32("key")).filter(F.col("int_key").isNotNull())
-    return with_int.join(J.checked_broadcast(name_ints), "int_key", "left_semi").select(
+    return with_int.join(J.checked_broadcast(name_ints, bound=names), "int_key", "left_semi").select(
         "key", "int_key", "facts"
     )
 
@@ -204,7 +207,7 @@ def int_key_join(names: DataFrame, facts: DataFrame) -> DataFrame:
     valid_names = int_key_names(names).filter("valid").select("key", "name")
     keep = ["key", "line"] + [c for c in ("path", "offset") if c in facts.columns]
     valid_facts = int_key_facts(facts).filter("valid").select(*keep)
-    joined = J.merge_join(valid_facts, valid_names, "key")
+    joined = J.merge_join(valid_facts, valid_names, "key", bound=names)
     return joined.select(*keep[2:], "key", "line", "name")
 
 
@@ -266,8 +269,9 @@ def named_facts_per_int_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     Facts are counted per key before joining."""
     valid_facts = int_key_facts(_facts(spark, tables_dir)).filter("valid")
     per_key = valid_facts.groupBy("key").agg(F.count("*").alias("facts"))
-    valid_names = int_key_names(_names(spark, tables_dir)).filter("valid").select("key", "name")
-    return J.merge_join(per_key, valid_names, "key").select("key", "name", "facts")
+    names = _names(spark, tables_dir)
+    valid_names = int_key_names(names).filter("valid").select("key", "name")
+    return J.merge_join(per_key, valid_names, "key", bound=names).select("key", "name", "facts")
 
 
 def parse_integer_key_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def answer_lookups(lookups: DataFrame, users: DataFrame) -> DataFrame:
     execution splits a hot id."""
     public = U.project_columns(users).withColumn("body", flat_json("id", "name", "age", "sex"))
     requests = lookups.select("lookup_id", requested_id().alias("id"))
-    answered = J.lookup_by_key(requests, public, "id")
+    answered = J.lookup_by_key(requests, public, "id", bound=users)
     return answered.select(
         "lookup_id",
         "found",
@@ -85,7 +85,7 @@ def _lookup_counts(lookups: DataFrame, users: DataFrame, by: list[str]) -> DataF
     counted = lookups.groupBy(*by).agg(F.count("*").alias("lookups"))
     ids = users.select("id").distinct().withColumn("found", F.lit(True))
     marked = counted.withColumn("id", requested_id())
-    joined = marked.join(J.checked_broadcast(ids), "id", "left")
+    joined = marked.join(J.checked_broadcast(ids, bound=users), "id", "left")
     return joined.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))
 
 
@@ -103,7 +103,7 @@ def top_looked_up_users(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     lookups = _lookups(spark, tables_dir).select(requested_id().alias("id")).filter(F.col("id").isNotNull())
     per_id = lookups.groupBy("id").agg(F.count("*").alias("lookups"))
     users = _users(spark, tables_dir).select("id", F.col("f_name").alias("name"))
-    found = per_id.join(J.checked_broadcast(users), "id", "inner")
+    found = per_id.join(J.checked_broadcast(users, bound=users), "id", "inner")
     ranked = top_k(found, k, [F.col("lookups").desc(), F.col("id").asc()])
     return ranked.select("rank", "id", "name", "lookups")
 

@@ -33,9 +33,9 @@ from batchflow.streaming.ledger import BatchLedger
 REQUEST_LATENESS = "7 hours"
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 16) -> DataFrame:
     """The table ``name`` as a file stream (a single file or a folder of
-    files), ``files_per_batch`` files per micro-batch."""
+    files), at most ``files_per_batch`` files per micro-batch."""
     schema = read_table(spark, tables_dir, name).schema
     # A glob whose only match is the table itself lets the file source accept a
     # single file as well as a folder of part files.
@@ -103,7 +103,7 @@ def run_lookup_join_stream(names: DataFrame, facts: DataFrame, out: str) -> Data
     committed rows ``key, name, f1, f2``; :func:`lookup_stream_counters` sums
     the counters."""
     lookup = name_lookup(names).select("key", "name")
-    lookup = J.checked_broadcast(lookup)
+    lookup = J.checked_broadcast(lookup, bound=names)
     ledger = BatchLedger(out)
     parsed = R.parse_fact_records(facts)
 

@@ -83,20 +83,27 @@ def approx_distinct(lines: DataFrame, col: str = "value", lg_k: int = 14) -> Dat
 
 def _partition_heavy_hitters(capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
+        # A Misra-Gries summary of at most `capacity` counters, merged batch by
+        # batch: after adding a batch's counts, every counter is lowered by the
+        # (capacity+1)-th largest one and non-positive counters are dropped.
+        # Each kept counter undercounts its token by at most `dropped`, and a
+        # token without a counter occurs at most `dropped` times in this task.
+        summary = pd.Series(dtype="int64")
+        dropped = 0
         total = 0
         for batch in batches:
-            vc = batch["word"].value_counts(sort=False)
-            total += int(vc.sum())
-            for word, c in vc.items():
-                counts[word] = counts.get(word, 0) + int(c)
-        # Tokens above total/capacity keep their excess over that bound; any
-        # other token's count in this task is at most the bound, which is sent
-        # once as the task's residual (word NULL) together with the task total.
-        bound = total // capacity
-        kept = [(w, c - bound, 0) for w, c in counts.items() if c > bound]
-        kept.append((None, bound, total))
-        yield pd.DataFrame(kept, columns=["word", "excess", "total"])
+            counts = batch["word"].value_counts(sort=False)
+            total += int(counts.sum())
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = int(summary.nlargest(capacity + 1).iloc[-1])
+                summary = summary[summary > cut] - cut
+                dropped += cut
+        rows = pd.DataFrame(
+            {"word": summary.index.astype(object), "excess": summary.to_numpy(), "total": 0}
+        )
+        rest = pd.DataFrame({"word": [None], "excess": [dropped], "total": [total]})
+        yield pd.concat([rows, rest], ignore_index=True)
 
     return summarize
 
@@ -107,20 +114,17 @@ def heavy_hitters(
     """Tokens occurring more than ``fraction`` of all tokens: ``word,
     cnt_estimate``.
 
-    Two passes, both with small shuffles:
+    Two passes, both with small shuffles and bounded memory per task:
 
-    1. Each task summarises its tokens (Misra-Gries style): tokens whose count
-       exceeds the task's ``total / capacity`` keep their excess over that
-       bound, and the bound is sent once.  Summed excess plus summed bounds
-       over-estimates a token's count by at most ``N / capacity``, and every
-       token above ``fraction * N`` survives in some task.  Candidates are the
-       tokens whose upper estimate exceeds ``fraction * N``; there are fewer
-       than ``1 / (fraction - 1 / capacity)`` of them.
+    1. Each task keeps a Misra-Gries summary of ``capacity`` counters, merged
+       one Arrow batch at a time.  Over all tasks, the summed counters plus the
+       summed per-task undercount bound over-estimate a token's count by at
+       most ``N / (capacity + 1)``, and never under-estimate it.  Candidates are
+       the tokens whose upper estimate exceeds ``fraction * N``; there are fewer
+       than ``1 / (fraction - 1 / (capacity + 1))`` of them.
     2. The candidates, a set of proven small size, are broadcast and counted
        exactly.  Tokens above ``fraction * N`` are returned with their exact
        count, which lies inside any estimate bound.
-
-    Per-task memory is one counter per distinct token of that task.
     """
     if capacity * fraction <= 1:
         raise ValueError("capacity must exceed 1 / fraction")

@@ -363,3 +363,19 @@ def test_export_json_keeps_nulls_and_non_ascii(spark):
     df = spark.createDataFrame([(6, 'a"\\é', None, "f")], "id bigint, name string, age int, sex string")
     got = df.select(flat_json("id", "name", "age", "sex").alias("v")).first()["v"]
     assert got == '{"id":6,"name":"a\\"\\\\é","age":null,"sex":"f"}'
+
+
+def test_line_numbers_survive_many_splits_of_one_file(spark, scratch):
+    path = os.path.join(scratch, "big.txt")
+    values = [f"line {i} " + "x" * (i % 50) for i in range(60_000)]
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r\n".join(values[:30_000]) + "\n" + "\n".join(values[30_000:]))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        lines = read_lines(spark, path, with_order=True)
+        assert lines.rdd.getNumPartitions() > 10
+        got = sorted((r["ord"], r["value"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, v) for i, v in enumerate(values)]

@@ -25,6 +25,7 @@ def counters_dict(df):
 
 
 def test_word_count_keeps_case_punctuation_and_the_empty_token(spark, scratch):
+    # Made-up lines for the test.
     lines = lines_df(spark, ["a b a", "A  b,\tb ", " a", "", "   "])
     out = os.path.join(scratch, "out")
     counts = documents.run_word_count(lines, out, out + "-counters")
@@ -146,6 +147,7 @@ def test_pair_rest_is_text_after_the_second_space(spark):
 
 # -- names and facts ---------------------------------------------------------
 
+# Made-up name and fact lines for the test, with deliberately malformed ones.
 MAP_NAMES = ["1\tann", "2\tbo", "2\tbea", " 3\tcy d ", "4 dee", "5\t", "6\tx\ty"]
 MAP_FACTS = ["1 math 90", "2\tart  75 ", "3 bio 60", "9 gym 50", "01 law 40", "1 short", " 1 pad 30", " x y", ""]
 
@@ -166,6 +168,7 @@ def test_lookup_join_keeps_unmatched_facts_and_counts(spark, scratch):
     }
 
 
+# Made-up name and fact lines for the test, with deliberately malformed ones.
 INT_NAMES = ["1\tann", "2 bo", "3\tcy d", "", "4 dee", "5"]
 INT_FACTS = ["1 math 90", "2\tart  75 ", "3 bio 60", "9 gym 50", "01 law 40", "5 pe 20", "1 short", " 1 pad 30", ""]
 

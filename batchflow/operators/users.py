@@ -166,15 +166,23 @@ def next_id_start(users: DataFrame, first_id: int = FIRST_ID) -> Column:
 
 
 def assign_ids(
-    df: DataFrame, order_by: Sequence[Column | str], start: int, id_col: str = "id"
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    start: int = 1,
+    existing: DataFrame | None = None,
+    id_col: str = "id",
 ) -> DataFrame:
-    """Gives rows consecutive ids from ``start`` in ``order_by`` order.
+    """Gives rows consecutive ids in ``order_by`` order, from the larger of
+    ``start`` and the largest ``id_col`` of ``existing`` plus one.
 
     Built on :func:`batchflow.operators.ordering.with_global_position`: ranges
     are numbered locally and shifted by per-range offsets, so no single task
     sees every row.  ``order_by`` should be unique; equal rows are numbered in
     an arbitrary order.
     """
+    if existing is not None:
+        top = existing.agg(F.max(id_col).alias("m")).first()["m"]
+        start = max(start, (top or 0) + 1)
     return with_global_position(df, order_by, pos_col=id_col, start=start)
 
 

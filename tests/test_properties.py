@@ -116,3 +116,14 @@ def test_max_before_matches_brute_force(spark, rows):
     for k, _ in rows:
         earlier = [v for kk, v in rows if kk < k]
         assert got[k] == (max(earlier) if earlier else None)
+
+
+def test_assign_ids_continue_after_existing_ids(spark):
+    from batchflow.operators.users import assign_ids
+
+    existing = spark.createDataFrame([(3,), (41,)], "id bigint")
+    rows = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "name string, t int")
+    got = sorted((r["t"], r["id"]) for r in assign_ids(rows, ["t"], start=6, existing=existing).collect())
+    assert got == [(1, 42), (2, 43), (3, 44)]
+    fresh = sorted((r["t"], r["id"]) for r in assign_ids(rows, ["t"], start=6).collect())
+    assert fresh == [(1, 6), (2, 7), (3, 8)]

@@ -50,7 +50,9 @@ def stamp_audit_times(df: DataFrame, at: dt.datetime | None = None) -> DataFrame
     sees the same value.
     """
     at = at or dt.datetime.now()
-    stamp = F.lit(at).cast("timestamp_ntz")
+    # Built from text, so no time zone of the Python process or the session
+    # shifts the wall-clock value.
+    stamp = F.lit(at.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
     return df.withColumns({"f_create_time": stamp, "f_modify_time": stamp})
 
 

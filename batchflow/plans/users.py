@@ -183,9 +183,7 @@ def late_insert_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     with_ahead = max_before(one_per_id, "request_id", "received_at", "ahead")
     late = with_ahead.filter(F.col("ahead") > F.col("received_at"))
-    seconds = (
-        F.unix_micros(F.col("ahead").cast("timestamp")) - F.unix_micros(F.col("received_at").cast("timestamp"))
-    ) / 1e6
+    seconds = F.expr("timestampdiff(MICROSECOND, received_at, ahead)") / 1e6
     return late.select("request_id", "received_at", seconds.alias("lateness_seconds"))
 
 

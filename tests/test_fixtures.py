@@ -382,3 +382,18 @@ def test_line_numbers_survive_many_splits_of_one_file(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(i + 1, v) for i, v in enumerate(values)]
+
+
+def test_sorted_word_count_files_are_each_sorted(spark, scratch):
+    # Made-up lines for the test.
+    lines = lines_df(spark, ["b a c", "a d e f", "g h b", "zz y x"])
+    out = os.path.join(scratch, "out")
+    result = documents.run_word_count_sorted_files(lines, out)
+    files = text_files_in_order(out)
+    for f in files:
+        words = [v.split("\t")[0] for v in f]
+        assert words == sorted(words)
+    assert sorted(v for f in files for v in f) == sorted(
+        f"{r['word']}\t{r['cnt']}" for r in result.collect()
+    )
+    assert {r["word"]: r["cnt"] for r in result.collect()}["a"] == 2

@@ -157,16 +157,19 @@ def top_k(
 
 
 def max_before(
-    df: DataFrame, order_col: str, value_col: str, out_col: str = "ahead", blocks: int = 64
+    df: DataFrame, order_col: str, value_col: str, out_col: str = "ahead", blocks: int | None = None
 ) -> DataFrame:
     """Adds ``out_col``: the largest ``value_col`` among rows with a smaller
     ``order_col`` (NULL for the first row).  ``order_col`` must be unique.
 
     Rows are cut into about ``blocks`` ranges of ``order_col`` at approximate
-    quantiles; a running maximum is taken inside each range (one shuffle, balanced
-    by construction) and the maxima of all earlier ranges (one row per range, a
-    bounded table) are broadcast back.
+    quantiles (by default one per shuffle partition, so blocks shrink as the
+    cluster grows); a running maximum is taken inside each range (one shuffle,
+    balanced by construction) and the maxima of all earlier ranges (one row per
+    range, a bounded table) are broadcast back.
     """
+    if blocks is None:
+        blocks = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / blocks for i in range(1, blocks)]
     bounds = df.agg(F.percentile_approx(order_col, probs, 10_000).alias("b")).first()["b"] or []
     bounds = sorted(set(bounds))

@@ -203,7 +203,7 @@ def committed_rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
     if runs is None:
         return None
     rows = spark.read.parquet(f"{table_dir}/rows")
-    return rows.join(F.broadcast(runs.select("run")), "run", "left_semi")
+    return rows.join(J.checked_broadcast(runs.select("run")), "run", "left_semi")
 
 
 def committed_quarantine(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -212,7 +212,7 @@ def committed_quarantine(spark: SparkSession, table_dir: str) -> DataFrame | Non
     if runs is None:
         return None
     rows = spark.read.parquet(f"{table_dir}/quarantine")
-    return rows.join(F.broadcast(runs.select("run")), "run", "left_semi")
+    return rows.join(J.checked_broadcast(runs.select("run")), "run", "left_semi")
 
 
 def run_user_insert(

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from batchflow.operators.joins import checked_broadcast
+
 
 class BatchLedger:
     def __init__(self, root: str):
@@ -59,4 +61,4 @@ class BatchLedger:
             rows = spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
-        return rows.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return rows.join(checked_broadcast(first), ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -289,3 +289,46 @@ def tagged_union_names_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = int_key_facts(_facts(spark, tables_dir)).filter("valid").select("key", "value")
     return R.tagged_union([names, facts], "key").select("key", "tag", "value")
 
+
+
+# -- agreement of the two joins ----------------------------------------------
+
+JOIN_OUTCOMES = ("both", "text key only", "integer key only", "neither")
+
+
+def join_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid fact lines (three white-space fields) by which join finds a name
+    for them: ``outcome, facts`` with outcome ``both``, ``text key only``,
+    ``integer key only`` or ``neither``.
+
+    The text-key side matches the key text against valid ``KEY<TAB>NAME``
+    lines; the integer-key side reads the key as a 32-bit integer (NULL when it
+    is not one, instead of failing) and matches it against the keys of valid
+    integer-key name lines.  Facts are counted per key text first, so both
+    lookups see one row per distinct key.
+    """
+    names = _names(spark, tables_dir)
+    facts = R.parse_fact_records(_facts(spark, tables_dir)).filter("valid")
+    per_key = facts.groupBy("key").agg(F.count("*").alias("facts"))
+    text_keys = (
+        R.parse_name_records(names).filter("valid").select("key").distinct()
+        .withColumn("text_match", F.lit(True))
+    )
+    int_keys = (
+        R.parse_integer_key_names(names).filter("valid").select(F.col("key").alias("int_key")).distinct()
+        .withColumn("int_match", F.lit(True))
+    )
+    marked = (
+        per_key.join(J.checked_broadcast(text_keys, bound=names), "key", "left")
+        .withColumn("int_key", parse_int32("key"))
+        .join(J.checked_broadcast(int_keys, bound=names), "int_key", "left")
+    )
+    text_match = F.coalesce(F.col("text_match"), F.lit(False))
+    int_match = F.coalesce(F.col("int_match"), F.lit(False))
+    outcome = (
+        F.when(text_match & int_match, F.lit("both"))
+        .when(text_match, F.lit("text key only"))
+        .when(int_match, F.lit("integer key only"))
+        .otherwise(F.lit("neither"))
+    )
+    return marked.groupBy(outcome.alias("outcome")).agg(F.sum("facts").cast("bigint").alias("facts"))

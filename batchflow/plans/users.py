@@ -239,7 +239,7 @@ def run_user_insert(
     sex``.
     """
     spark = requests.sparkSession
-    run = run or uuid.uuid4().hex
+    run = run or f"run-{uuid.uuid4().hex}"
     runs = _committed_runs(spark, table_dir)
     previous = committed_rows(spark, table_dir)
     if runs is not None and runs.filter(F.col("run") == run).limit(1).count() > 0:

@@ -41,7 +41,7 @@ class BatchLedger:
         return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def new_attempt(self) -> str:
-        return uuid.uuid4().hex[:12]
+        return f"attempt-{uuid.uuid4().hex[:12]}"
 
     def write(self, name: str, df: DataFrame, batch_id: int, attempt: str) -> None:
         tagged = df.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)})

@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from batchflow.operators import joins as J
 from batchflow.operators import records as R
@@ -97,13 +98,20 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_lookup_join_stream(names: DataFrame, facts: DataFrame, out: str) -> DataFrame:
-    """Stream fact lines against the static name lookup (built once from
-    ``names`` before the first fact).  Each batch writes its joined rows and
-    its counters through a :class:`BatchLedger` under ``out``.  Returns the
-    committed rows ``key, name, f1, f2``; :func:`lookup_stream_counters` sums
-    the counters."""
-    lookup = name_lookup(names).select("key", "name")
-    lookup = J.checked_broadcast(lookup, bound=names)
+    """Stream fact lines against the static name lookup.  The lookup is built
+    once from ``names`` before the first fact and written under
+    ``out/lookup`` (a restart reuses it), so micro-batches only read it.  Each
+    batch writes its joined rows and its counters through a
+    :class:`BatchLedger` under ``out``.  Returns the committed rows ``key,
+    name, f1, f2``; :func:`lookup_stream_counters` sums the counters."""
+    spark = facts.sparkSession
+    lookup_path = f"{out}/lookup"
+    try:
+        built = spark.read.parquet(lookup_path)
+    except AnalysisException:
+        name_lookup(names).select("key", "name").write.parquet(lookup_path)
+        built = spark.read.parquet(lookup_path)
+    lookup = J.checked_broadcast(built, bound=names)
     ledger = BatchLedger(out)
     parsed = R.parse_fact_records(facts)
 

@@ -326,10 +326,11 @@ def test_text_sink_refuses_an_existing_folder(spark, scratch):
 def test_text_round_trip_keeps_every_line(spark, scratch):
     # Tabs, vertical tabs, form feeds, non-ASCII and empty lines survive.
     values = ["x\ty", "", "\x0bz\x0c", "é　 w", "last"]
-    lines = lines_df(spark, values, "dir/a.txt").unionByName(lines_df(spark, ["b1", "b2"], "b.txt"))
+    odd_name = "dir x/é ü%20+1.txt"
+    lines = lines_df(spark, values, "dir/a.txt").unionByName(lines_df(spark, ["b1", "b2"], odd_name))
     back = documents.run_text_round_trip(lines, os.path.join(scratch, "files"))
     got = sorted((r["path"], r["ord"], r["value"]) for r in back.collect())
-    want = sorted([("dir/a.txt", i + 1, v) for i, v in enumerate(values)] + [("b.txt", 1, "b1"), ("b.txt", 2, "b2")])
+    want = sorted([("dir/a.txt", i + 1, v) for i, v in enumerate(values)] + [(odd_name, 1, "b1"), (odd_name, 2, "b2")])
     assert got == want
     with pytest.raises(FileExistsError):
         documents.run_text_round_trip(lines, os.path.join(scratch, "files"))

@@ -3,6 +3,8 @@ no row-at-a-time Python in the jobs."""
 
 from __future__ import annotations
 
+import pytest
+
 from batchflow.operators import joins as J
 from batchflow.plans import documents, lookups, numbers, pairs, users
 from batchflow.sources.tables import read_table
@@ -64,3 +66,51 @@ def test_jobs_have_no_row_at_a_time_python(spark, sf01):
 def test_distinct_top_k_reduces_each_task_first(spark, sf01):
     plan = plan_of(numbers.top_k_distinct_numbers(spark, sf01))
     assert plan.index("MapInPandas") > plan.index("Exchange")
+
+
+@pytest.fixture()
+def no_coalescing(spark):
+    """Keeps every range partition of small test data, as large inputs would
+    (adaptive execution merges partitions far below its target size)."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, previous)
+
+
+def test_a_hot_value_is_spread_over_several_files(spark, scratch, no_coalescing):
+    import os
+
+    from tests.helpers import lines_df, text_files_in_order
+
+    # A third of all lines hold the same value.
+    values = [str(v) for v in range(6000)] + ["42"] * 3000
+    parsed = numbers.parse_int_lines(lines_df(spark, values).repartition(8))
+    out = os.path.join(scratch, "sorted")
+    numbers.run_routed_sort(parsed, out, "hash")
+    files = text_files_in_order(os.path.join(out, "bucket=0"))
+    holding = [f for f in files if "42" in f]
+    assert len(holding) >= 2
+    flat = [int(v) for f in files for v in f]
+    assert flat == sorted(flat)
+    assert max(len(f) for f in files) < 3000
+
+
+def test_a_hot_join_key_is_spread_over_several_files(spark, scratch, no_coalescing):
+    import os
+
+    from tests.helpers import lines_df, text_files_in_order
+
+    # A third of all fact lines carry key 7, many of them identical.
+    facts = [f"{k} s{k} {k % 90}" for k in range(4000)] + ["7 math 90"] * 2000
+    names = [f"{k}\tn{k}" for k in range(4000)]
+    out = os.path.join(scratch, "joined")
+    lookups.run_int_key_join(
+        lines_df(spark, names, "names.txt"), lines_df(spark, facts, "facts.txt").repartition(8), out
+    )
+    files = [f for f in text_files_in_order(out) if f]
+    holding = [f for f in files if "7 math 90\tn7" in f]
+    assert len(holding) >= 2
+    keys = [int(v.split(" ")[0]) for f in files for v in f]
+    assert keys == sorted(keys)

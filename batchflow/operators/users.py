@@ -26,10 +26,6 @@ STORED_COLUMNS = ("id", "f_name", "f_age", "f_sex", *AUDIT_COLUMNS)
 
 # Declared limits of the stored table: column lengths in characters.
 MAX_LENGTH = {"f_name": 30, "f_sex": 11}
-# Keys an insert request body may carry; "id" is accepted and ignored.
-REQUEST_KEYS = ("id", "name", "age", "sex")
-# Rejection reasons, in the order they are checked.
-REJECT_REASONS = ("malformed", "unknown key", "bad age", "null name", "null sex", "too long")
 # The first id the table hands out.
 FIRST_ID = 6
 
@@ -88,12 +84,15 @@ def check_constraints(
     return out.drop("_dup") if key is not None else out
 
 
-def _age_field(v: Column, raw: Column) -> tuple[Column, Column]:
-    """(ok, age) for the ``age`` field of variant ``v``; ``raw`` is its JSON text."""
-    age_v = F.variant_get(v, "$.age", "variant")
-    kind = F.schema_of_variant(age_v)
-    absent = age_v.isNull() | F.is_variant_null(age_v)
-    as_text = F.variant_get(v, "$.age", "string")
+def _int_field(v: Column, raw: Column, path: str) -> tuple[Column, Column, Column]:
+    """(absent, ok, value) for an integer field of variant ``v``; ``raw`` is
+    the field's JSON text.  A JSON integer or a string holding one (optional
+    minus and ASCII digits) within 32 bits is ok; absent means missing or
+    JSON null."""
+    field = F.variant_get(v, path, "variant")
+    kind = F.schema_of_variant(field)
+    absent = field.isNull() | F.is_variant_null(field)
+    as_text = F.variant_get(v, path, "string")
     integer_token = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (
         kind.startswith("DECIMAL") & raw.rlike(r"\A-?[0-9]+\z")
     )
@@ -101,8 +100,78 @@ def _age_field(v: Column, raw: Column) -> tuple[Column, Column]:
     candidate = F.when(integer_token | quoted_integer, as_text.try_cast("long"))
     in_range = candidate.between(_INT32_MIN, _INT32_MAX)
     ok = absent | F.coalesce(in_range, F.lit(False))
-    age = F.when(absent, F.lit(0)).otherwise(F.when(in_range, candidate.cast("int")))
-    return ok, age
+    return absent, ok, F.when(in_range, candidate.cast("int"))
+
+
+def decode_json_objects(
+    df: DataFrame,
+    body: str,
+    fields: Mapping[str, str],
+    defaults: Mapping[str, object] | None = None,
+    required: Sequence[str] = (),
+    ignored: Sequence[str] = (),
+) -> DataFrame:
+    """Decode a column of flat JSON objects into typed columns and ``error``.
+
+    ``fields`` maps each key to ``"int"`` (a JSON integer or a string holding
+    one, within 32 bits) or ``"string"`` (decoded exactly, never trimmed).
+    ``error`` is NULL for a usable document, else the first that applies:
+
+    * ``malformed``: NULL, empty, unparseable, or not exactly one JSON object;
+    * ``unknown key``: a key outside ``fields`` and ``ignored``;
+    * ``bad <key>``: an int field that is not one (in ``fields`` order);
+    * ``null <key>``: a ``required`` field missing or JSON null (in order).
+
+    A missing or null field takes its value from ``defaults`` (else NULL).
+    Decoded fields are NULL when the error is ``malformed``, ``unknown key``
+    or ``bad ...``.  Every parse runs once per row.  Other input columns are
+    kept; ``body`` is dropped.
+    """
+    defaults = dict(defaults or {})
+    b = F.col(body)
+    int_fields = [k for k, t in fields.items() if t == "int"]
+    staged = with_columns_once(
+        df,
+        {
+            "_doc": F.try_parse_json(b),
+            "_one": single_object(b),
+            "_keys": F.json_object_keys(b),
+            **{f"_raw_{k}": F.get_json_object(b, f"$.{k}") for k in int_fields},
+        },
+    )
+    v = F.col("_doc")
+    values: dict[str, Column] = {}
+    checks: list[tuple[Column, str]] = []
+    for key, kind in fields.items():
+        path = f"$.{key}"
+        if kind == "int":
+            absent, ok, value = _int_field(v, F.col(f"_raw_{key}"), path)
+            checks.append((~ok, f"bad {key}"))
+        elif kind == "string":
+            value = F.variant_get(v, path, "string")
+            absent = value.isNull()
+        else:
+            raise ValueError(f"unknown field type {kind!r}")
+        if key in defaults:
+            value = F.when(absent, F.lit(defaults[key])).otherwise(value)
+        values[key] = value
+    checks += [(values[k].isNull(), f"null {k}") for k in required]
+    allowed = [*fields, *ignored]
+    error = F.when(~F.col("_one") | v.isNull(), F.lit("malformed")).when(
+        F.exists("_keys", lambda k: ~k.isin(*allowed)), F.lit("unknown key")
+    )
+    for condition, reason in checks:
+        error = error.when(condition, F.lit(reason))
+    decoded = with_columns_once(staged, {"error": error, **{f"_v_{k}": c for k, c in values.items()}})
+    hidden = F.coalesce(
+        F.col("error").isin("malformed", "unknown key") | F.col("error").startswith("bad "), F.lit(False)
+    )
+    keep = [c for c in df.columns if c != body]
+    return decoded.select(
+        *keep,
+        *[F.when(~hidden, F.col(f"_v_{k}")).alias(k) for k in fields],
+        "error",
+    )
 
 
 def ingest_json(requests: DataFrame, body: str = "body") -> DataFrame:
@@ -121,44 +190,18 @@ def ingest_json(requests: DataFrame, body: str = "body") -> DataFrame:
     ignored.  Fields are NULL when the error is malformed, unknown key or bad
     age.  All other input columns are kept.
     """
-    b = F.col(body)
-    doc = F.try_parse_json(b)
-    keys = F.json_object_keys(b)
-    raw_age = F.get_json_object(b, "$.age")
-    staged = with_columns_once(
-        requests, {"_doc": doc, "_one": single_object(b), "_keys": keys, "_raw_age": raw_age}
-    )
-    v = F.col("_doc")
-    age_ok, age = _age_field(v, F.col("_raw_age"))
-    name = F.variant_get(v, "$.name", "string")
-    sex = F.variant_get(v, "$.sex", "string")
-    unknown = F.exists("_keys", lambda k: ~k.isin(*REQUEST_KEYS))
-    malformed = ~F.col("_one") | v.isNull()
-    error = (
-        F.when(malformed, F.lit("malformed"))
-        .when(unknown, F.lit("unknown key"))
-        .when(~age_ok, F.lit("bad age"))
-        .when(name.isNull(), F.lit("null name"))
-        .when(sex.isNull(), F.lit("null sex"))
-        .when(
-            (F.char_length(name) > MAX_LENGTH["f_name"]) | (F.char_length(sex) > MAX_LENGTH["f_sex"]),
-            F.lit("too long"),
-        )
-    )
-    staged = with_columns_once(
-        staged, {"error": error, "_name": name, "_age": age, "_sex": sex}
-    )
-    name, age, sex = F.col("_name"), F.col("_age"), F.col("_sex")
-    hide = F.coalesce(F.col("error").isin("malformed", "unknown key", "bad age"), F.lit(False))
-    decoded = staged.withColumns(
-        {
-            "name": F.when(~hide, name),
-            "age": F.when(~hide, age),
-            "sex": F.when(~hide, sex),
-        }
+    decoded = decode_json_objects(
+        requests,
+        body,
+        {"name": "string", "age": "int", "sex": "string"},
+        defaults={"age": 0},
+        required=("name", "sex"),
+        ignored=("id",),
     )
+    too_long = (F.char_length("name") > MAX_LENGTH["f_name"]) | (F.char_length("sex") > MAX_LENGTH["f_sex"])
+    error = F.coalesce(F.col("error"), F.when(too_long, F.lit("too long")))
     keep = [c for c in requests.columns if c != body]
-    return decoded.select(*keep, "name", "age", "sex", "error")
+    return decoded.select(*keep, "name", "age", "sex", error.alias("error"))
 
 
 def next_id_start(users: DataFrame, first_id: int = FIRST_ID) -> Column:

@@ -398,3 +398,20 @@ def test_sorted_word_count_files_are_each_sorted(spark, scratch):
         f"{r['word']}\t{r['cnt']}" for r in result.collect()
     )
     assert {r["word"]: r["cnt"] for r in result.collect()}["a"] == 2
+
+
+def test_general_json_decoder_reports_the_first_failing_field(spark):
+    from batchflow.operators.users import decode_json_objects
+
+    # Made-up documents for the test.
+    docs = ['{"a":1,"b":"2","s":"x"}', '{"a":"x","b":"y"}', '{"b":3}', '{"a":1,"z":0}', '{"a":1}']
+    df = spark.createDataFrame(list(enumerate(docs)), "i int, doc string")
+    out = decode_json_objects(df, "doc", {"a": "int", "b": "int", "s": "string"}, defaults={"b": -1}, required=("a",))
+    got = [(r["a"], r["b"], r["s"], r["error"]) for r in out.orderBy("i").collect()]
+    assert got == [
+        (1, 2, "x", None),
+        (None, None, None, "bad a"),
+        (None, 3, None, "null a"),
+        (None, None, None, "unknown key"),
+        (1, -1, None, None),
+    ]

@@ -60,8 +60,11 @@ def run_routed_sort(numbers: DataFrame, out: str, scheme: str = "hash", buckets:
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
-    """``bucket, n`` from a folder of ``bucket=<b>`` text outputs."""
+    """``bucket, n`` from a folder of ``bucket=<b>`` text outputs (an input
+    without values leaves no bucket folders)."""
     back = spark.read.text(path)
+    if "bucket" not in back.columns:
+        return spark.createDataFrame([], "bucket int, n int")
     return back.select(F.col("bucket").cast("int"), F.col("value").cast("int").alias("n"))
 
 

@@ -114,7 +114,8 @@ def decode_json_objects(
     """Decode a column of flat JSON objects into typed columns and ``error``.
 
     ``fields`` maps each key to ``"int"`` (a JSON integer or a string holding
-    one, within 32 bits) or ``"string"`` (decoded exactly, never trimmed).
+    one, within 32 bits) or ``"string"`` (a JSON string decoded exactly, never
+    trimmed; another value as its JSON text).
     ``error`` is NULL for a usable document, else the first that applies:
 
     * ``malformed``: NULL, empty, unparseable, or not exactly one JSON object;
@@ -129,14 +130,13 @@ def decode_json_objects(
     """
     defaults = dict(defaults or {})
     b = F.col(body)
-    int_fields = [k for k, t in fields.items() if t == "int"]
     staged = with_columns_once(
         df,
         {
             "_doc": F.try_parse_json(b),
             "_one": single_object(b),
             "_keys": F.json_object_keys(b),
-            **{f"_raw_{k}": F.get_json_object(b, f"$.{k}") for k in int_fields},
+            **{f"_raw_{k}": F.get_json_object(b, f"$.{k}") for k in fields},
         },
     )
     v = F.col("_doc")
@@ -148,7 +148,9 @@ def decode_json_objects(
             absent, ok, value = _int_field(v, F.col(f"_raw_{key}"), path)
             checks.append((~ok, f"bad {key}"))
         elif kind == "string":
-            value = F.variant_get(v, path, "string")
+            # The field's text as written: a JSON string decoded, any other
+            # value (a number such as 30.0, true, an object) as its JSON text.
+            value = F.when(v.isNotNull(), F.col(f"_raw_{key}"))
             absent = value.isNull()
         else:
             raise ValueError(f"unknown field type {kind!r}")

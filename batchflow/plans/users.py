@@ -243,7 +243,7 @@ def run_user_insert(
     runs = _committed_runs(spark, table_dir)
     previous = committed_rows(spark, table_dir)
     if runs is not None and runs.filter(F.col("run") == run).limit(1).count() > 0:
-        return _run_rows(previous.filter(F.col("run") == run))
+        return as_public_rows(previous.filter(F.col("run") == run))
     pending = requests
     if skip_committed_requests and previous is not None:
         handled = previous.select("request_id").unionByName(
@@ -278,7 +278,7 @@ def run_user_insert(
         F.count("*").alias("accepted"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
     ).select(F.lit(run).alias("run"), F.current_timestamp().alias("committed_at"), "*")
     summary.coalesce(1).write.mode("append").parquet(f"{table_dir}/runs")
-    return _run_rows(written)
+    return as_public_rows(written)
 
 
 def _rows_of_run(spark: SparkSession, table_dir: str, run: str, like: DataFrame) -> DataFrame:
@@ -290,7 +290,8 @@ def _rows_of_run(spark: SparkSession, table_dir: str, run: str, like: DataFrame)
     return rows.filter(F.col("run") == run)
 
 
-def _run_rows(rows: DataFrame) -> DataFrame:
+def as_public_rows(rows: DataFrame) -> DataFrame:
+    """Appended user rows as ``request_id, id, name, age, sex``."""
     return rows.select(
         "request_id",
         "id",

@@ -25,7 +25,7 @@ from batchflow.operators import records as R
 from batchflow.operators import text as T
 from batchflow.operators import users as U
 from batchflow.plans.lookups import name_lookup
-from batchflow.plans.users import answer_lookups, committed_rows, run_user_insert, _run_rows
+from batchflow.plans.users import answer_lookups, as_public_rows, committed_rows, run_user_insert
 from batchflow.sources.tables import fresh_folder, read_table, table_path
 from batchflow.streaming.ledger import BatchLedger
 
@@ -203,7 +203,7 @@ def run_user_insert_stream(requests: DataFrame, users: DataFrame, table_dir: str
     if rows is None:
         empty = "request_id bigint, id bigint, name string, age int, sex string"
         return requests.sparkSession.createDataFrame([], empty)
-    return _run_rows(rows)
+    return as_public_rows(rows)
 
 
 def user_insert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,3 +114,18 @@ def test_a_hot_join_key_is_spread_over_several_files(spark, scratch, no_coalesci
     assert len(holding) >= 2
     keys = [int(v.split(" ")[0]) for f in files for v in f]
     assert keys == sorted(keys)
+
+
+def test_whole_table_queries_never_gather_into_one_partition(spark, sf01):
+    frames = [
+        documents.word_count_per_file(spark, sf01),
+        documents.word_document_frequency(spark, sf01),
+        numbers.number_frequencies(spark, sf01),
+        lookups.lookup_join(read_table(spark, sf01, "name_lines"), read_table(spark, sf01, "fact_lines")),
+        lookups.facts_per_name(spark, sf01),
+        users.user_get_job(spark, sf01),
+        users.missing_user_lookups(spark, sf01),
+        pairs.sorted_values_per_x(spark, sf01),
+    ]
+    for df in frames:
+        assert "SinglePartition" not in plan_of(df)

@@ -23,7 +23,7 @@ from batchflow.operators import joins as J
 from batchflow.operators import users as U
 from batchflow.operators.ordering import max_before, top_k
 from batchflow.sources.lines import tab_line, write_lines
-from batchflow.sources.tables import fresh_folder, read_table
+from batchflow.sources.tables import fresh_folder, read_table, shared_folder
 
 USER_ROWS = "user_rows"
 USER_REQUESTS = "user_requests"
@@ -250,7 +250,10 @@ def run_user_insert(
             committed_quarantine(spark, table_dir).select("request_id")
         )
         pending = requests.join(handled.distinct(), "request_id", "left_anti")
-    decoded = U.ingest_json(pending)
+    # One snapshot of the decoded requests feeds both the accepted rows and the
+    # quarantine, so they always partition the same input.
+    shared_folder(spark)
+    decoded = U.ingest_json(pending).checkpoint()
     known_ids = users.select("id")
     if previous is not None:
         known_ids = known_ids.unionByName(previous.select("id"))

@@ -332,3 +332,29 @@ def join_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("neither"))
     )
     return marked.groupBy(outcome.alias("outcome")).agg(F.sum("facts").cast("bigint").alias("facts"))
+
+
+# -- line shape reports ------------------------------------------------------
+
+
+def name_line_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name lines by shape in the ``KEY<TAB>NAME`` format, to see why lines
+    are rejected: ``shape, lines`` with shape ``valid`` (two fields),
+    ``empty`` (nothing left after trimming), ``one field`` (no TAB inside) or
+    ``extra fields`` (three or more)."""
+    parsed = R.parse_records(_names(spark, tables_dir), ["key", "name"], "tab", trim=True)
+    trimmed_empty = F.col("key").isNull() & (F.length(F.regexp_replace("value", "[\\x00-\\x20]", "")) == 0)
+    shape = (
+        F.when(F.col("valid"), F.lit("valid"))
+        .when(trimmed_empty, F.lit("empty"))
+        .when(F.col("nfields") == 1, F.lit("one field"))
+        .otherwise(F.lit("extra fields"))
+    )
+    return parsed.groupBy(shape.alias("shape")).agg(F.count("*").alias("lines"))
+
+
+def fact_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many fact lines split into each number of white-space fields:
+    ``nfields, lines`` (valid facts have three)."""
+    parsed = R.parse_fact_records(_facts(spark, tables_dir))
+    return parsed.groupBy("nfields").agg(F.count("*").alias("lines"))

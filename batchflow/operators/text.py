@@ -9,14 +9,12 @@ task before the shuffle, so a very frequent token never crowds one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchflow.functions.text import split_ws
-from batchflow.sources.tables import shared_folder
 
 
 def tokenize(
@@ -81,72 +79,40 @@ def approx_distinct(lines: DataFrame, col: str = "value", lg_k: int = 14) -> Dat
     )
 
 
-def _partition_heavy_hitters(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A Misra-Gries summary of at most `capacity` counters, merged batch by
-        # batch: after adding a batch's counts, every counter is lowered by the
-        # (capacity+1)-th largest one and non-positive counters are dropped.
-        # Each kept counter undercounts its token by at most `dropped`, and a
-        # token without a counter occurs at most `dropped` times in this task.
-        summary = pd.Series(dtype="int64")
-        dropped = 0
-        total = 0
-        for batch in batches:
-            counts = batch["word"].value_counts(sort=False)
-            total += int(counts.sum())
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = int(summary.nlargest(capacity + 1).iloc[-1])
-                summary = summary[summary > cut] - cut
-                dropped += cut
-        rows = pd.DataFrame(
-            {"word": summary.index.astype(object), "excess": summary.to_numpy(), "total": 0}
-        )
-        rest = pd.DataFrame({"word": [None], "excess": [dropped], "total": [total]})
-        yield pd.concat([rows, rest], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitters(
-    lines: DataFrame, col: str = "value", fraction: float = 0.001, capacity: int = 2000
+    lines: DataFrame,
+    col: str = "value",
+    fraction: float = 0.001,
+    candidates: int = 2000,
+    tracked: int = 100_000,
 ) -> DataFrame:
     """Tokens occurring more than ``fraction`` of all tokens: ``word,
     cnt_estimate``.
 
-    Two passes, both with small shuffles and bounded memory per task:
+    Two passes, both in the JVM with bounded memory per task:
 
-    1. Each task keeps a Misra-Gries summary of ``capacity`` counters, merged
-       one Arrow batch at a time.  Over all tasks, the summed counters plus the
-       summed per-task undercount bound over-estimate a token's count by at
-       most ``N / (capacity + 1)``, and never under-estimate it.  Candidates are
-       the tokens whose upper estimate exceeds ``fraction * N``; there are fewer
-       than ``1 / (fraction - 1 / (capacity + 1))`` of them.
+    1. A frequent-items sketch (``approx_top_k``, at most ``tracked`` counters
+       per task, merged across tasks) proposes the ``candidates`` tokens with
+       the largest estimated counts.  Its estimates are off by at most about
+       ``3.5 / tracked`` of all tokens, far below ``fraction``, so every token
+       above ``fraction * N`` is among them as long as ``candidates`` exceeds
+       ``1 / fraction`` with room to spare.
     2. The candidates, a set of proven small size, are broadcast and counted
        exactly.  Tokens above ``fraction * N`` are returned with their exact
        count, which lies inside any estimate bound.
     """
-    if capacity * fraction <= 1:
-        raise ValueError("capacity must exceed 1 / fraction")
-    shared_folder(lines.sparkSession)
+    if candidates * fraction <= 1:
+        raise ValueError("candidates must exceed 1 / fraction")
+    spark = lines.sparkSession
     tokens = tokenize(lines, col)
-    summaries = tokens.mapInPandas(
-        _partition_heavy_hitters(capacity), "word string, excess long, total long"
-    ).checkpoint()
-    scalars = summaries.filter(F.col("word").isNull()).agg(
-        F.coalesce(F.sum("excess"), F.lit(0)).alias("residual"),
-        F.coalesce(F.sum("total"), F.lit(0)).alias("n"),
+    sketch = tokens.agg(
+        F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"),
+        F.count("*").alias("n"),
     ).first()
-    threshold = scalars["n"] * fraction
-    candidates = (
-        summaries.filter(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.sum("excess").alias("excess"))
-        .filter(F.col("excess") + F.lit(scalars["residual"]) > F.lit(threshold))
-        .select("word")
-    )
+    threshold = sketch["n"] * fraction
+    proposed = spark.createDataFrame([(item["item"],) for item in sketch["top"]], "word string")
     exact = (
-        tokens.join(F.broadcast(candidates), "word", "left_semi")
+        tokens.join(F.broadcast(proposed), "word", "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("cnt_estimate"))
     )

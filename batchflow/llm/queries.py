@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import exact_dedup, mixing
+from batchflow.llm import bpe, exact_dedup, language, mixing
 from batchflow.sources.tables import read_table
 
 
@@ -30,3 +32,35 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("row") == F.col("keep_row")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to byte-pair tokens and decoded again:
+    ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
+    tokenizer = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def in_part(column: str, parts: int, part: int) -> Column:
+    """Whether a row falls in one of ``parts`` fixed parts by its id."""
+    return F.crc32(F.col(column).cast("string")) % parts == part
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them:
+    ``doc_id, held_out, lang_pred, score``."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = in_part("doc_id", 4, 2)
+    model = language.train(docs, ~held_out)
+    return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), F.col("lang_rejected").alias("rejected")
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import bpe, exact_dedup, language, mixing
+from batchflow.llm import bpe, exact_dedup, language, mixing, pieces, toxicity
 from batchflow.sources.tables import read_table
 
 
@@ -34,12 +34,16 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def byte_pair_tokenizer() -> str:
+    return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to byte-pair tokens and decoded again:
     ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
     The tokenizer is ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
-    tokenizer = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = byte_pair_tokenizer()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     decoded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
     return decoded.select(
@@ -64,3 +68,21 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), F.col("lang_rejected").alias("rejected")
     )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels:
+    ``doc_id, held_out, score, predicted``."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = in_part("doc_id", 5, 0)
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels"), ~held_out)
+    scored = toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), model, score_col="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greedy word-piece length of every document: ``doc_id, pieces``.
+
+    The vocabulary is that of ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pieces.count_pieces(docs, byte_pair_tokenizer()).select("doc_id", "pieces")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import bpe, exact_dedup, language, mixing, pieces, toxicity
+from batchflow.llm import bpe, exact_dedup, language, mixing, near_dedup, pieces, toxicity
 from batchflow.sources.tables import read_table
 
 
@@ -86,3 +86,9 @@ def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     The vocabulary is that of ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pieces.count_pieces(docs, byte_pair_tokenizer()).select("doc_id", "pieces")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near-duplicates: ``doc_id, class_id``."""
+    classes = near_dedup.group_near_copies(read_table(spark, tables_dir, "documents"))
+    return classes.select(F.col("id").alias("doc_id"), "class_id")

@@ -39,7 +39,8 @@ def frequent_digests(digests: DataFrame) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(digest, {SKETCH_COUNTERS})").alias("sketch"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_COUNTERS})").alias("sketch"))
+    # Grouped by a constant, because merging fails in partitions without sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_COUNTERS})").alias("sketch"))
     top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {MAX_FREQUENT})")).alias("top"))
     return top.select(F.col("top.item").alias("digest")).where("digest IS NOT NULL")
 
@@ -81,11 +82,18 @@ def group_equal_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
 
 def drop_equal_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each text, chosen as in :func:`group_equal_texts`.
+    """``docs`` with one row of each text, one with the largest id.
 
-    ``docs`` must come from a stored table, so that reading it twice numbers
-    its rows alike.
+    Copies of frequent texts are dropped where they are read; what is left is
+    shuffled by digest.  Odd input is handled as in :func:`group_equal_texts`.
     """
-    dropped = group_equal_texts(docs, id_col=id_col, text_col=text_col).where("row <> keep_row")
-    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
-    return numbered.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+    digest = F.sha2(lower_ascii(F.col(f"`{text_col}`")), 256)
+    digests = store(docs.select(F.col(f"`{id_col}`").alias("id"), digest.alias("digest")), "digests")
+    winners = store(
+        digests.join(F.broadcast(frequent_digests(digests)), "digest").groupBy("digest").agg(F.max("id").alias("keep_id")),
+        "frequent-digests",
+    )
+    rows = docs.select(F.struct("*").alias("doc"), F.col(f"`{id_col}`").alias("id"), digest.alias("digest"))
+    candidates = rows.join(F.broadcast(winners), "digest", "left").where("keep_id IS NULL OR id = keep_id")
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("id")))
+    return candidates.withColumn("place", place).where("place = 1").select("doc.*")

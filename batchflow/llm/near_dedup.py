@@ -61,7 +61,7 @@ def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def shingle_weights(texts: DataFrame) -> np.ndarray:
     """Weight of each bucket of shingles, from all of ``texts``.
 
-    The inverse document frequency is damped (fourth root): text that many
+    The inverse document frequency is damped (eighth root): text that many
     documents share counts less, yet documents that differ in a few words stay
     near-duplicates even if there are very many of them.
     """
@@ -69,7 +69,7 @@ def shingle_weights(texts: DataFrame) -> np.ndarray:
     counts = partial.groupBy("bucket").agg(F.sum("documents").alias("documents")).toPandas()  # one row per bucket
     documents = np.zeros((1 << _FREQUENCY_BITS) + 1)
     documents[counts["bucket"]] = counts["documents"]  # the total comes last
-    return ((1 + np.log((documents[-1] + 1) / (documents[:-1] + 1))) ** 0.25).astype(np.float32)
+    return ((1 + np.log((documents[-1] + 1) / (documents[:-1] + 1))) ** 0.125).astype(np.float32)
 
 
 def weighted_shingles(text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

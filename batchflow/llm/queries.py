@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import bpe, exact_dedup, language, mixing, near_dedup, pieces, toxicity
+from batchflow.llm import bpe, exact_dedup, language, mixing, near_dedup, pieces, repeats, toxicity
 from batchflow.sources.tables import read_table
 
 
@@ -92,3 +92,16 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near-duplicates: ``doc_id, class_id``."""
     classes = near_dedup.group_near_copies(read_table(spark, tables_dir, "documents"))
     return classes.select(F.col("id").alias("doc_id"), "class_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that start
+    earlier: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

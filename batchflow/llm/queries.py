@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import bpe, exact_dedup, language, mixing, near_dedup, pieces, repeats, toxicity
+from batchflow.llm import bpe, exact_dedup, language, mixing, near_dedup, pieces, repeats, search, toxicity
 from batchflow.sources.tables import read_table
 
 
@@ -105,3 +105,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one, by the inner product
+    of components in steps of 1/256: ``query_id, rank, vec_id, score``."""
+    raw = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    # Infinite and undefined components become null, which leaves the vector out.
+    finite = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256)))
+    vectors = raw.select(F.col("vec_id").alias("id"), finite.alias("vector"))
+    found = search.nearest_by_inner_product(vectors, vectors.where("id % 50 = 0"), 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -110,7 +110,6 @@ def _partition_top_k(value: str, k: int, by: Sequence[str]):
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: dict[tuple, np.ndarray] = {}
         for batch in batches:
-            batch = batch.dropna(subset=[value])
             groups = batch.groupby(list(by), sort=False, dropna=False) if by else [((), batch)]
             for g, part in groups:
                 g = g if isinstance(g, tuple) else (g,)
@@ -136,7 +135,8 @@ def top_k_distinct(
     """
     field = df.schema[value].dataType.simpleString()
     schema = ", ".join([f"`{b}` {df.schema[b].dataType.simpleString()}" for b in by] + [f"`{value}` {field}"])
-    reduced = df.select(*by, value).mapInPandas(_partition_top_k(value, k, by), schema)
+    # NULLs go before pandas, which would turn the integers around them into floats.
+    reduced = df.select(*by, value).where(F.col(value).isNotNull()).mapInPandas(_partition_top_k(value, k, by), schema)
     distinct = reduced.distinct()
     w = Window.partitionBy(*by).orderBy(F.col(value).desc()) if by else Window.orderBy(F.col(value).desc())
     ranked = distinct.withColumn(rank_col, F.row_number().over(w).cast("int"))

@@ -29,10 +29,6 @@ from batchflow.plans.users import answer_lookups, as_public_rows, committed_rows
 from batchflow.sources.tables import fresh_folder, read_table, table_path
 from batchflow.streaming.ledger import BatchLedger
 
-# Insert requests may arrive up to six hours after later ones; hourly counts
-# stay open one hour longer than that.
-REQUEST_LATENESS = "7 hours"
-
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 16) -> DataFrame:
     """The table ``name`` as a file stream (a single file or a folder of
@@ -216,16 +212,15 @@ def user_insert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- hourly request counts ---------------------------------------------------
 
 
-def run_requests_per_hour_stream(requests: DataFrame, out: str, lateness: str = REQUEST_LATENESS) -> DataFrame:
-    """Hourly counts of streamed requests (``requests, accepted, rejected``),
-    kept open ``lateness`` behind the latest arrival time so late rows still
-    count.  Changed hours are appended per batch; every count only grows, so
+def run_requests_per_hour_stream(requests: DataFrame, out: str) -> DataFrame:
+    """Hourly counts of streamed requests (``requests, accepted, rejected``).
+    Hours are never closed, so a row counts however late it comes; the state is
+    one row per hour.  Changed hours are appended per batch; every count only grows, so
     the largest value of each is final.  Returns ``hour, requests, accepted,
     rejected``."""
     decoded = U.ingest_json(requests).withColumn("_arrived", as_instant("received_at"))
     hourly = (
-        decoded.withWatermark("_arrived", lateness)
-        .groupBy(F.window("_arrived", "1 hour").alias("w"))
+        decoded.groupBy(F.window("_arrived", "1 hour").alias("w"))
         .agg(
             F.count("*").alias("requests"),
             F.count_if(F.col("error").isNull()).alias("accepted"),

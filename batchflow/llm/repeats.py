@@ -217,5 +217,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
     # A document without a first piece is repeated as a whole.
     found_here = F.when(F.col("id").isNotNull(), F.coalesce("places", F.array().cast("array<bigint>")))
-    joined = texts.join(places, "id", "left").join(repeats, "id", "left").withColumn("places", found_here)
+    # Both joins with the texts read known ids only, so they share one shuffle.
+    known = texts.where("id IS NOT NULL").join(places, "id", "left").join(repeats, "id", "left")
+    joined = known.unionByName(texts.where("id IS NULL"), allowMissingColumns=True).withColumn("places", found_here)
     return joined.select("id", removal("text", "places", "repeats").alias("found")).select("id", "found.*")

@@ -190,29 +190,48 @@ def late_insert_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- the insert job ----------------------------------------------------------
 
 
-def _committed_runs(spark: SparkSession, table_dir: str) -> DataFrame | None:
+NEW_ROWS = (
+    "request_id bigint, id bigint, f_name string, f_age int, f_sex string, "
+    "f_create_time timestamp_ntz, f_modify_time timestamp_ntz, run string, attempt string"
+)
+QUARANTINE = "request_id bigint, received_at timestamp_ntz, reason string, run string, attempt string"
+RUNS = "run string, attempt string, committed_at timestamp, accepted bigint, next_id bigint"
+
+
+def _appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows appended under ``folder`` so far.  The schema is fixed, so a folder
+    that is missing or holds no row yet reads as an empty table."""
     try:
-        return spark.read.parquet(f"{table_dir}/runs")
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _committed(spark: SparkSession, table_dir: str, name: str, schema: str) -> DataFrame:
+    runs = _appended(spark, f"{table_dir}/runs", RUNS)
+    attempts = runs.groupBy("run").agg(F.min("attempt").alias("attempt"))
+    rows = _appended(spark, f"{table_dir}/{name}", schema)
+    return rows.join(J.checked_broadcast(attempts, bound=runs), ["run", "attempt"], "left_semi").drop("attempt")
+
+
+def committed_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """User rows appended by committed runs of :func:`run_user_insert`, with
+    their ``request_id`` and ``run``."""
+    return _committed(spark, table_dir, "rows", NEW_ROWS)
 
 
-def committed_rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Rows appended by committed runs of :func:`run_user_insert`, or None."""
-    runs = _committed_runs(spark, table_dir)
-    if runs is None:
-        return None
-    rows = spark.read.parquet(f"{table_dir}/rows")
-    return rows.join(J.checked_broadcast(runs.select("run")), "run", "left_semi")
+def committed_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Requests rejected by committed runs: ``request_id, received_at, reason, run``."""
+    return _committed(spark, table_dir, "quarantine", QUARANTINE)
 
 
-def committed_quarantine(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Requests rejected by committed runs, with their reason, or None."""
-    runs = _committed_runs(spark, table_dir)
-    if runs is None:
-        return None
-    rows = spark.read.parquet(f"{table_dir}/quarantine")
-    return rows.join(J.checked_broadcast(runs.select("run")), "run", "left_semi")
+def user_table(users: DataFrame, table_dir: str) -> DataFrame:
+    """The user table as lookups see it: stored rows and those that committed
+    runs appended."""
+    appended = committed_rows(users.sparkSession, table_dir)
+    return users.select(*U.STORED_COLUMNS).unionByName(appended.select(*U.STORED_COLUMNS))
 
 
 def run_user_insert(
@@ -221,73 +240,61 @@ def run_user_insert(
     table_dir: str,
     run: str | None = None,
     at: dt.datetime | None = None,
-    skip_committed_requests: bool = True,
 ) -> DataFrame:
     """Validate insert requests and append the accepted ones as new users.
 
-    Writes under ``table_dir``: ``rows`` (new user rows with ``request_id`` and
-    ``run``), ``quarantine`` (rejected requests with ``reason``) and ``runs``
-    (one row per committed run).  The ``runs`` row is written last and is the
-    commit: readers take rows and quarantine entries of committed runs only,
-    so a failed run leaves nothing visible and can simply be rerun.
-
-    With ``skip_committed_requests`` requests already handled by a committed
-    run are skipped, so a rerun adds no request twice.  A ``run`` that is
-    already committed is a no-op (this makes streaming micro-batches
-    exactly-once).  New ids continue after the largest of the stored and the
-    appended ids.  Returns the rows of this run: ``request_id, id, name, age,
-    sex``.
+    Writes under ``table_dir``: ``rows`` (new user rows), ``quarantine``
+    (rejected requests with ``reason``) and ``runs`` (one row per committed run).
+    Every attempt of a run writes under an id of its own, and its ``runs`` row,
+    written last, is the commit: readers take committed attempts only, so what a
+    crashed attempt left behind never shows.
+
+    A rerun is recognised by its name: a ``run`` that is already committed adds
+    nothing.  Give a job that may be retried, or a micro-batch, a fixed name;
+    without one every call is a new run.  Requests are never compared with those
+    of other runs, since a redelivered copy is an insert of its own.
+
+    New ids continue after the stored ones, then from run to run; ``users`` is
+    searched for its largest id by the first run only.  Runs on one table must
+    not overlap.  Returns the rows of this run: ``request_id, id, name, age, sex``.
     """
     spark = requests.sparkSession
     run = run or f"run-{uuid.uuid4().hex}"
-    runs = _committed_runs(spark, table_dir)
-    previous = committed_rows(spark, table_dir)
-    if runs is not None and runs.filter(F.col("run") == run).limit(1).count() > 0:
-        return as_public_rows(previous.filter(F.col("run") == run))
-    pending = requests
-    if skip_committed_requests and previous is not None:
-        handled = previous.select("request_id").unionByName(
-            committed_quarantine(spark, table_dir).select("request_id")
-        )
-        pending = requests.join(handled.distinct(), "request_id", "left_anti")
-    decoded = U.ingest_json(pending)
-    known_ids = users.select("id")
-    if previous is not None:
-        known_ids = known_ids.unionByName(previous.select("id"))
-    start = first_new_id(known_ids)
+    done = _appended(spark, f"{table_dir}/runs", RUNS).agg(
+        F.count_if(F.col("run") == run).alias("commits"), F.max("next_id").alias("next_id")
+    ).first()
+    if done["commits"] == 0:
+        start = done["next_id"] or first_new_id(users)
+        _insert_attempt(requests, table_dir, run, start, at)
+    return as_public_rows(committed_rows(spark, table_dir).filter(F.col("run") == run))
+
+
+def _insert_attempt(
+    requests: DataFrame, table_dir: str, run: str, start: int, at: dt.datetime | None
+) -> None:
+    spark = requests.sparkSession
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    tags = {"run": F.lit(run), "attempt": F.lit(attempt)}
+    decoded = U.ingest_json(requests)
     accepted = decoded.filter(F.col("error").isNull()).drop("error")
-    with_ids = U.assign_ids(accepted, list(ARRIVAL_ORDER), start)
-    stamped = U.stamp_audit_times(with_ids, at)
-    new_rows = stamped.select(
-        "request_id",
-        "id",
-        F.col("name").alias("f_name"),
-        F.col("age").alias("f_age"),
-        F.col("sex").alias("f_sex"),
-        "f_create_time",
-        "f_modify_time",
-        F.lit(run).alias("run"),
+    stamped = U.stamp_audit_times(U.assign_ids(accepted, list(ARRIVAL_ORDER), start), at)
+    new_rows = U.project_columns(
+        stamped, {"request_id": "request_id", **U.PUBLIC_TO_STORED, **{c: c for c in U.AUDIT_COLUMNS}}
     )
-    new_rows.write.mode("append").partitionBy("run").parquet(f"{table_dir}/rows")
     rejected = decoded.filter(F.col("error").isNotNull()).select(
-        "request_id", "received_at", F.col("error").alias("reason"), F.lit(run).alias("run")
+        "request_id", "received_at", F.col("error").alias("reason")
+    )
+    for name, rows in (("rows", new_rows), ("quarantine", rejected)):
+        rows.withColumns(tags).write.mode("append").partitionBy("attempt").parquet(f"{table_dir}/{name}")
+    written = _appended(spark, f"{table_dir}/rows", NEW_ROWS).filter(F.col("attempt") == attempt)
+    summary = written.agg(F.count("*").alias("accepted")).select(
+        F.lit(run).alias("run"),
+        F.lit(attempt).alias("attempt"),
+        F.current_timestamp().alias("committed_at"),
+        "accepted",
+        (F.lit(start).cast("bigint") + F.col("accepted")).alias("next_id"),
     )
-    rejected.write.mode("append").partitionBy("run").parquet(f"{table_dir}/quarantine")
-    written = _rows_of_run(spark, table_dir, run, new_rows)
-    summary = written.agg(
-        F.count("*").alias("accepted"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
-    ).select(F.lit(run).alias("run"), F.current_timestamp().alias("committed_at"), "*")
     summary.coalesce(1).write.mode("append").parquet(f"{table_dir}/runs")
-    return as_public_rows(written)
-
-
-def _rows_of_run(spark: SparkSession, table_dir: str, run: str, like: DataFrame) -> DataFrame:
-    """Rows appended under ``run`` (an empty run writes no files)."""
-    try:
-        rows = spark.read.parquet(f"{table_dir}/rows")
-    except AnalysisException:
-        return spark.createDataFrame([], like.schema)
-    return rows.filter(F.col("run") == run)
 
 
 def as_public_rows(rows: DataFrame) -> DataFrame:
@@ -309,6 +316,16 @@ def user_insert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_user_insert(_requests(spark, tables_dir), _users(spark, tables_dir), table_dir)
 
 
+def user_table_after_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table as lookups see it after one insert run, stored rows
+    unchanged and new ones added: ``id, f_name, f_age, f_sex, f_create_time,
+    f_modify_time``."""
+    table_dir = fresh_folder(spark, "user-table")
+    users = _users(spark, tables_dir)
+    run_user_insert(_requests(spark, tables_dir), users, table_dir)
+    return user_table(users, table_dir)
+
+
 # -- the stored table --------------------------------------------------------
 
 

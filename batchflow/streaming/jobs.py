@@ -14,8 +14,6 @@ picked up by the next run).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -185,21 +183,10 @@ def run_user_insert_stream(requests: DataFrame, users: DataFrame, table_dir: str
     committed batches."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        run_user_insert(
-            batch,
-            users,
-            table_dir,
-            run=f"batch-{batch_id}",
-            at=dt.datetime.now(),
-            skip_committed_requests=False,
-        )
+        run_user_insert(batch, users, table_dir, run=f"batch-{batch_id}")
 
     _run(requests.writeStream.foreachBatch(sink), f"{table_dir}/checkpoint")
-    rows = committed_rows(requests.sparkSession, table_dir)
-    if rows is None:
-        empty = "request_id bigint, id bigint, name string, age int, sex string"
-        return requests.sparkSession.createDataFrame([], empty)
-    return as_public_rows(rows)
+    return as_public_rows(committed_rows(requests.sparkSession, table_dir))
 
 
 def user_insert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.errors import PySparkException
 from batchflow.functions.json import flat_json
 from batchflow.operators.users import check_constraints, ingest_json
 from batchflow.plans import documents, lookups, numbers, pairs
-from batchflow.plans.users import answer_lookups, committed_quarantine, run_user_insert, run_user_text_lines
+from batchflow.plans.users import (
+    answer_lookups,
+    committed_quarantine,
+    committed_rows,
+    run_user_insert,
+    run_user_text_lines,
+)
 from batchflow.sources.lines import read_lines, write_lines
 from tests.helpers import lines_df, text_files_in_order
 
@@ -260,11 +266,10 @@ def test_user_insert_rerun_adds_no_request_twice(spark, scratch):
     users = spark.createDataFrame([], EMPTY_USERS)
     table = os.path.join(scratch, "users")
     requests = user_requests(spark, USER_BODIES)
-    assert run_user_insert(requests, users, table).count() == 3
-    assert run_user_insert(requests, users, table).count() == 0
-    more = user_requests(spark, USER_BODIES + ['{"name":"eve","age":1,"sex":"f"}'])
-    again = run_user_insert(more, users, table).collect()
-    assert [(r["request_id"], r["id"]) for r in again] == [(7, 9)]
+    first = run_user_insert(requests, users, table, run="march").collect()
+    assert sorted(r["id"] for r in first) == [6, 7, 8]
+    assert sorted(run_user_insert(requests, users, table, run="march").collect()) == sorted(first)
+    assert committed_rows(spark, table).count() == 3
 
 
 def test_json_ingest_edge_cases(spark):

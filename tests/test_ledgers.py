@@ -6,7 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from batchflow.plans.users import committed_rows, run_user_insert
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from batchflow.plans.users import (
+    answer_lookups,
+    committed_quarantine,
+    committed_rows,
+    run_user_insert,
+    user_table,
+)
 from batchflow.streaming.ledger import BatchLedger
 
 
@@ -25,31 +34,59 @@ def test_only_committed_attempts_are_read(spark, scratch):
     assert sorted(r["v"] for r in ledger.read(spark, "rows").collect()) == [1, 2]
 
 
-def test_an_interrupted_insert_run_leaves_nothing_visible(spark, scratch):
-    # Made-up insert requests and an empty user table for the test.
-    t = dt.datetime(2026, 3, 1)
-    requests = spark.createDataFrame(
-        [(1, t, '{"name":"a","age":1,"sex":"f"}'), (2, t, '{"name":"b","age":2,"sex":"m"}')],
-        "request_id bigint, received_at timestamp_ntz, body string",
-    )
-    users = spark.createDataFrame(
-        [(40, "x", 1, "f", t, t)],
-        "id bigint, f_name string, f_age int, f_sex string, f_create_time timestamp_ntz, f_modify_time timestamp_ntz",
-    )
+# Made-up insert requests and user tables for the tests.
+T0 = dt.datetime(2026, 3, 1)
+GOOD = [(1, T0, '{"name":"a","age":1,"sex":"f"}'), (2, T0, '{"name":"b","age":2,"sex":"m"}')]
+BAD = [(3, T0, "{bad")]
+USERS = "id bigint, f_name string, f_age int, f_sex string, f_create_time timestamp_ntz, f_modify_time timestamp_ntz"
+
+
+def requests_df(spark, rows):
+    return spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, body string")
+
+
+def ids(df):
+    return sorted(r["id"] for r in df.collect())
+
+
+def test_a_replay_after_a_crash_before_the_commit_adds_each_user_once(spark, scratch, monkeypatch):
+    users = spark.createDataFrame([(40, "x", 1, "f", T0, T0)], USERS)
+    table = os.path.join(scratch, "table")
+    append = DataFrameWriter.parquet
+
+    def crash_at_commit(writer, path, *args, **kwargs):
+        if path.endswith("/runs"):
+            raise RuntimeError("stopped before the commit")
+        return append(writer, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", crash_at_commit)
+        with pytest.raises(RuntimeError):
+            run_user_insert(requests_df(spark, GOOD + BAD), users, table, run="batch-0")
+    assert ids(committed_rows(spark, table)) == []
+    for _ in range(2):  # the replay, then another one of the committed run
+        assert ids(run_user_insert(requests_df(spark, GOOD + BAD), users, table, run="batch-0")) == [41, 42]
+    assert ids(committed_rows(spark, table)) == [41, 42]
+    assert committed_quarantine(spark, table).count() == 1
+
+
+def test_runs_without_accepted_or_rejected_requests(spark, scratch):
+    users = spark.createDataFrame([], USERS)
+    table = os.path.join(scratch, "table")
+    assert ids(run_user_insert(requests_df(spark, BAD), users, table, run="1")) == []
+    assert ids(run_user_insert(requests_df(spark, GOOD), users, table, run="2")) == [6, 7]
+    assert ids(run_user_insert(requests_df(spark, []), users, table, run="3")) == []
+    # A copy that is delivered again in a later run is an insert of its own.
+    assert ids(run_user_insert(requests_df(spark, GOOD[:1]), users, table, run="4")) == [8]
+    assert committed_quarantine(spark, table).count() == 1
+
+
+def test_lookups_find_stored_and_new_users(spark, scratch):
+    users = spark.createDataFrame([(40, "x", 1, "f", T0, T0)], USERS)
     table = os.path.join(scratch, "table")
-    # Rows of a run that stopped before writing its commit record.
-    orphan = spark.createDataFrame(
-        [(1, 41, "a", 1, "f", t, t, "run-lost")],
-        "request_id bigint, id bigint, f_name string, f_age int, f_sex string, "
-        "f_create_time timestamp_ntz, f_modify_time timestamp_ntz, run string",
-    )
-    orphan.write.partitionBy("run").parquet(os.path.join(table, "rows"))
-    assert committed_rows(spark, table) is None
-    added = run_user_insert(requests, users, table).collect()
-    assert sorted((r["request_id"], r["id"]) for r in added) == [(1, 41), (2, 42)]
-    assert sorted(r["id"] for r in committed_rows(spark, table).collect()) == [41, 42]
-    again = run_user_insert(requests, users, table, run="batch-7", skip_committed_requests=False)
-    assert sorted(r["id"] for r in again.collect()) == [43, 44]
-    replay = run_user_insert(requests, users, table, run="batch-7", skip_committed_requests=False)
-    assert sorted(r["id"] for r in replay.collect()) == [43, 44]
-    assert committed_rows(spark, table).count() == 4
+    run_user_insert(requests_df(spark, GOOD), users, table)
+    now = user_table(users, table)
+    assert now.columns == users.columns
+    asked = spark.createDataFrame([(1, "40"), (2, "42"), (3, "43")], "lookup_id bigint, id_text string")
+    found = {r["lookup_id"]: r["name"] for r in answer_lookups(asked, now).collect()}
+    assert found == {1: "x", 2: "b", 3: None}

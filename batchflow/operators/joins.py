@@ -19,23 +19,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is broadcast to every task.  Lookup rows
-# here are a key and a few short fields (well under 200 bytes), so a broadcast
-# stays under about 200 MB.
+from batchflow.sources.tables import stored
+
+# Largest lookup table, in rows and in bytes of text, that is broadcast to every
+# task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 200_000_000
 
 
 def fits_broadcast(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
 ) -> bool:
-    """True when ``df`` provably has at most ``max_rows`` rows.
+    """True when ``df`` provably has at most ``max_rows`` rows and
+    ``DEFAULT_BROADCAST_BYTES`` of text.
 
     ``bound`` is a table with at least as many rows as ``df`` (for a lookup
     built from a file, the file's lines); counting it is cheap (a parquet row
     count reads only file footers) and avoids computing ``df`` twice.  Without
-    a bound ``df`` itself is counted with a distributed count.
+    a bound ``df`` itself is counted with a distributed count.  Text is measured
+    only where the row count is small.
     """
-    return (bound if bound is not None else df).count() <= max_rows
+    table = bound if bound is not None else df
+    if table.count() > max_rows:
+        return False
+    texts = [F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) for c, kind in table.dtypes if kind == "string"]
+    if not texts:
+        return True
+    size = table.select(F.sum(sum(texts[1:], texts[0])).alias("bytes")).first()["bytes"]
+    return (size or 0) <= DEFAULT_BROADCAST_BYTES
 
 
 def checked_broadcast(
@@ -46,6 +57,13 @@ def checked_broadcast(
     return F.broadcast(df) if fits_broadcast(df, max_rows, bound) else df
 
 
+def _lookup_side(lookup: DataFrame, max_rows: int, bound: DataFrame | None) -> DataFrame:
+    """The lookup as the small or the stored side of a join.  Adaptive execution
+    splits a hot key only where both sides are shuffled for the join alone, not
+    where the lookup still has the partitioning of the aggregate that built it."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows, bound) else stored(lookup, "lookup")
+
+
 def last_value_per_key(
     df: DataFrame, key: str | Sequence[str], value: str, order: Column | str | Sequence[str]
 ) -> DataFrame:
@@ -79,7 +97,7 @@ def broadcast_lookup_join(
     ``max_rows`` rows; otherwise both sides are shuffled and adaptive execution
     splits skewed fact keys.  ``bound`` is as in :func:`fits_broadcast`.
     """
-    return facts.join(checked_broadcast(lookup, max_rows, bound), key, "left")
+    return facts.join(_lookup_side(lookup, max_rows, bound), key, "left")
 
 
 def merge_join(
@@ -98,7 +116,7 @@ def merge_join(
     execution splits skewed fact keys.
     """
     one_per_key = names.groupBy(key).agg(F.min(value).alias(value))
-    return facts.join(checked_broadcast(one_per_key, max_rows, bound), key, "inner")
+    return facts.join(_lookup_side(one_per_key, max_rows, bound), key, "inner")
 
 
 def lookup_by_key(
@@ -114,5 +132,5 @@ def lookup_by_key(
     columns and ``found = false``.
     """
     marked = table.withColumn("found", F.lit(True))
-    joined = requests.join(checked_broadcast(marked, max_rows, bound), key, "left")
+    joined = requests.join(_lookup_side(marked, max_rows, bound), key, "left")
     return joined.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))

@@ -162,20 +162,15 @@ def max_before(
     """Adds ``out_col``: the largest ``value_col`` among rows with a smaller
     ``order_col`` (NULL for the first row).  ``order_col`` must be unique.
 
-    Rows are cut into about ``blocks`` ranges of ``order_col`` at approximate
-    quantiles (by default one per shuffle partition, so blocks shrink as the
-    cluster grows); a running maximum is taken inside each range (one shuffle,
-    balanced by construction) and the maxima of all earlier ranges (one row per
-    range, a bounded table) are broadcast back.
+    Rows are range-partitioned by ``order_col`` once (into ``blocks`` partitions,
+    by default as many as adaptive execution finds fit) and stored, so that each
+    row keeps its partition's number.  A running maximum is taken inside each
+    partition, and the maxima of all earlier ones (one row per partition, a
+    bounded table) are broadcast back.
     """
-    if blocks is None:
-        blocks = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / blocks for i in range(1, blocks)]
-    bounds = df.agg(F.percentile_approx(order_col, probs, 10_000).alias("b")).first()["b"] or []
-    bounds = sorted(set(bounds))
-    bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast(f"array<{df.schema[order_col].dataType.simpleString()}>")
-    block = F.size(F.filter(bound_array, lambda b: b <= F.col(order_col)))
-    cut = df.withColumn("_block", block)
+    shared_folder(df.sparkSession)
+    ranged = df.repartitionByRange(*([blocks] if blocks else []), order_col)
+    cut = ranged.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
     earlier = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     inside = cut.withColumn("_inside", F.max(value_col).over(earlier))
     per_block = cut.groupBy("_block").agg(F.max(value_col).alias("_block_max"))

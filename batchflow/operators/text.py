@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchflow.functions.text import split_ws
@@ -56,6 +56,26 @@ def document_frequency(lines: DataFrame, doc_col: str = "path", col: str = "valu
     )
 
 
+def keywords(lines: DataFrame, k: int = 10, doc_col: str = "path", col: str = "value") -> DataFrame:
+    """``[doc_col,] rank, word, cnt, score``: the ``k`` best words of each document
+    by ``cnt * ln(documents / documents with the word)``, rounded to six decimals,
+    ties by word.  The empty token and words of every document do not qualify.
+
+    Each task keeps ``k`` words of a document before they are shuffled for the
+    ranking, so a document with very many words does not crowd one task."""
+    documents = lines.select(doc_col).distinct().count()
+    counts = word_count(lines, col, keep_empty=False, by=[doc_col])
+    holding = counts.groupBy("word").agg(F.count("*").alias("holding"))
+    rarity = F.log(F.lit(float(documents)) / F.col("holding"))
+    scored = (
+        counts.join(holding.filter(F.col("holding") < documents), "word")
+        .withColumn("score", F.round(F.col("cnt") * rarity, 6))
+    )
+    best = Window.partitionBy(doc_col).orderBy(F.col("score").desc(), F.col("word"))
+    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select(doc_col, "rank", "word", "cnt", "score")
+
+
 def frequency_spectrum(counts: DataFrame) -> DataFrame:
     """``cnt, words``: how many distinct tokens occur exactly ``cnt`` times."""
     return counts.groupBy("cnt").agg(F.count("*").alias("words"))

@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.functions.text import parse_int32
+from batchflow.functions.text import parse_int32, split_ws
 from batchflow.operators import joins as J
 from batchflow.operators import records as R
-from batchflow.operators.ordering import top_k
+from batchflow.operators.ordering import top_k, with_global_position
 from batchflow.sources.lines import write_lines
-from batchflow.sources.tables import fresh_folder, read_table
+from batchflow.sources.tables import fresh_folder, read_table, stored
 
 NAME_LINES = "name_lines"
 FACT_LINES = "fact_lines"
@@ -53,14 +53,16 @@ def lookup_join(names: DataFrame, facts: DataFrame) -> DataFrame:
     return J.broadcast_lookup_join(valid, lookup, "key", bound=names).select("key", "name", "f1", "f2")
 
 
+def name_counters(names: DataFrame) -> DataFrame:
+    """``names_valid, names_rejected`` as ``counter, value`` rows."""
+    parsed = R.parse_name_records(names)
+    return R.record_counters(parsed, {"names_valid": F.col("valid"), "names_rejected": ~F.col("valid")})
+
+
 def lookup_join_counters(names: DataFrame, facts: DataFrame) -> DataFrame:
     """``names_valid, names_rejected, facts_read, facts_rejected,
     rows_written`` as ``counter, value`` rows (exact aggregates)."""
-    parsed_names = R.parse_name_records(names)
     parsed_facts = R.parse_fact_records(facts)
-    name_counts = R.record_counters(
-        parsed_names, {"names_valid": F.col("valid"), "names_rejected": ~F.col("valid")}
-    )
     fact_counts = R.record_counters(
         parsed_facts,
         {
@@ -69,16 +71,22 @@ def lookup_join_counters(names: DataFrame, facts: DataFrame) -> DataFrame:
             "rows_written": F.col("valid"),
         },
     )
-    return name_counts.unionByName(fact_counts)
+    return name_counters(names).unionByName(fact_counts)
 
 
 def run_lookup_join(names: DataFrame, facts: DataFrame, out: str) -> DataFrame:
     """Write ``key<TAB>name<TAB>f1<TAB>f2`` lines (``null`` for a missing name)
     under ``out`` and the counters under ``out-counters``; fails if ``out``
-    exists.  Returns the joined rows."""
-    joined = lookup_join(names, facts)
+    exists.  Returns the joined rows.  They are computed once and stored; every
+    valid fact gives one, so the rejected facts are those read without a row."""
+    joined = stored(lookup_join(names, facts), "joined-facts")
     write_lines(joined, out, ["key", "name", "f1", "f2"])
-    lookup_join_counters(names, facts).coalesce(1).write.mode("errorifexists").json(out + "-counters")
+    read, written = facts.count(), joined.count()
+    fact_counts = [("facts_read", read), ("facts_rejected", read - written), ("rows_written", written)]
+    counters = name_counters(names).unionByName(
+        names.sparkSession.createDataFrame(fact_counts, "counter string, value bigint")
+    )
+    counters.coalesce(1).write.mode("errorifexists").json(out + "-counters")
     return joined
 
 
@@ -241,8 +249,9 @@ def run_int_key_join(names: DataFrame, facts: DataFrame, out: str) -> DataFrame:
     counters under ``out-counters``; fails if ``out`` exists.  Returns
     ``key, line, name``.  The range layout also splits on the line and the
     line's position, so a key holding many facts, even many copies of one
-    line, spreads over several tasks."""
-    joined = int_key_join(names, facts)
+    line, spreads over several tasks.  The joined rows are computed once and
+    stored."""
+    joined = stored(int_key_join(names, facts), "named-facts")
     order = [F.col("key"), F.col("line")]
     if "path" in facts.columns:
         order.append(F.xxhash64("path", "offset"))
@@ -274,6 +283,49 @@ def named_facts_per_int_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.merge_join(per_key, valid_names, "key", bound=names).select("key", "name", "facts")
 
 
+def run_subject_ranking(names: DataFrame, facts: DataFrame, counters_out: str) -> DataFrame:
+    """Mean score of every named key in every subject and its place there:
+    ``subject, key, name, facts, avg_score, place``.  Equal means share a place
+    and the next places are skipped.
+
+    The second field of a fact is its subject, the third its score.  Named facts
+    whose score is not a 32-bit integer are left out; ``facts_ranked`` and
+    ``facts_without_score`` are written to ``counters_out``.
+
+    Facts are summed per subject and key before the join.  Places come from
+    positions in one global order, so a subject with very many keys is spread
+    over several tasks."""
+    fields = split_ws("value")
+    scored = int_key_facts(facts).filter("valid").select(
+        "key", F.get(fields, 1).alias("subject"), parse_int32(F.get(fields, 2)).alias("score")
+    )
+    sums = scored.groupBy("subject", "key").agg(
+        F.count("score").alias("facts"), F.sum("score").alias("total"), F.count("*").alias("named")
+    )
+    valid_names = int_key_names(names).filter("valid").select("key", "name")
+    named = stored(J.merge_join(sums, valid_names, "key", bound=names), "scores")
+    counters = named.agg(
+        F.coalesce(F.sum("facts"), F.lit(0)).alias("facts_ranked"),
+        F.coalesce(F.sum(F.col("named") - F.col("facts")), F.lit(0)).alias("facts_without_score"),
+    )
+    counters.write.mode("errorifexists").json(counters_out)
+    means = named.filter("facts > 0").withColumn("avg_score", F.col("total") / F.col("facts"))
+    placed = with_global_position(means, [F.col("subject"), F.col("avg_score").desc()])
+    ties = placed.groupBy("subject", "avg_score").agg(F.min("pos").alias("at"))
+    first = ties.groupBy("subject").agg(F.min("at").alias("first"))
+    places = ties.join(first, "subject").select("subject", "avg_score", (F.col("at") - F.col("first") + 1).alias("place"))
+    return placed.join(places, ["subject", "avg_score"]).select(
+        "subject", "key", "name", "facts", "avg_score", "place"
+    )
+
+
+def subject_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named keys ranked by mean score in every subject:
+    ``subject, key, name, facts, avg_score, place``."""
+    counters = fresh_folder(spark, "subject-ranking-counters")
+    return run_subject_ranking(_names(spark, tables_dir), _facts(spark, tables_dir), counters)
+
+
 def parse_integer_key_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty name lines in the integer-key format, without failing:
     ``path, offset, key, valid, name``."""

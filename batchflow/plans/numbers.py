@@ -19,6 +19,7 @@ from batchflow.sources.lines import write_lines
 from batchflow.sources.tables import fresh_folder, read_table
 
 NUMBER_LINES = "number_lines"
+READING_LINES = "reading_lines"
 
 # Quantiles reported by approx_number_quantiles.
 QUANTILES = (0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 1.0)
@@ -131,9 +132,10 @@ def run_top_ten(lines: DataFrame, out: str, k: int = 10) -> DataFrame:
 
 def top_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest distinct integers, written in descending order:
-    ``rank, n``.  Has no empty-line guard: an empty line fails the job."""
+    ``rank, n``.  Has no empty-line guard: an empty line fails the job, so it
+    reads ``reading_lines``, a list without any."""
     out = fresh_folder(spark, "top-ten")
-    return run_top_ten(_lines(spark, tables_dir), out)
+    return run_top_ten(read_table(spark, tables_dir, READING_LINES), out)
 
 
 def top_k_distinct_numbers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from batchflow.functions.json import flat_json
 from batchflow.functions.text import parse_int32
@@ -23,7 +22,7 @@ from batchflow.operators import joins as J
 from batchflow.operators import users as U
 from batchflow.operators.ordering import max_before, top_k
 from batchflow.sources.lines import tab_line, write_lines
-from batchflow.sources.tables import fresh_folder, read_table
+from batchflow.sources.tables import fresh_folder, read_appended, read_table
 
 USER_ROWS = "user_rows"
 USER_REQUESTS = "user_requests"
@@ -79,6 +78,27 @@ def user_get_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_lookups(_lookups(spark, tables_dir), _users(spark, tables_dir))
 
 
+def user_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lookup answered as of its own time: it finds the users stored or
+    inserted up to that instant.  ``lookup_id, found, id, name, age, sex,
+    request_id``, the last one naming the insert request that made the user.
+
+    An id belongs to one user for good, so one join on the id and a comparison
+    of the two times replay the whole log."""
+    users = _users(spark, tables_dir)
+    inserted = U.assign_ids(_accepted(_requests(spark, tables_dir)), list(ARRIVAL_ORDER), first_new_id(users))
+    everyone = (
+        U.project_columns(users, {**U.STORED_TO_PUBLIC, "f_create_time": "created"})
+        .withColumn("request_id", F.lit(None).cast("bigint"))
+        .unionByName(inserted.withColumnRenamed("received_at", "created"))
+    )
+    lookups = _lookups(spark, tables_dir).select("lookup_id", "requested_at", requested_id().alias("id"))
+    answered = J.lookup_by_key(lookups, everyone, "id")
+    existed = F.col("found") & F.coalesce(F.col("created") <= F.col("requested_at"), F.lit(False))
+    known = [F.when(existed, F.col(c)).alias(c) for c in ("id", "name", "age", "sex", "request_id")]
+    return answered.select("lookup_id", existed.alias("found"), *known)
+
+
 def _lookup_counts(lookups: DataFrame, users: DataFrame, by: list[str]) -> DataFrame:
     """Lookups pre-counted per ``by`` (which holds ``id_text``), then marked found or not
     by one join on distinct keys, so a hot id never crowds a task."""
@@ -198,21 +218,10 @@ QUARANTINE = "request_id bigint, received_at timestamp_ntz, reason string, run s
 RUNS = "run string, attempt string, committed_at timestamp, accepted bigint, next_id bigint"
 
 
-def _appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows appended under ``folder`` so far.  The schema is fixed, so a folder
-    that is missing or holds no row yet reads as an empty table."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _committed(spark: SparkSession, table_dir: str, name: str, schema: str) -> DataFrame:
-    runs = _appended(spark, f"{table_dir}/runs", RUNS)
+    runs = read_appended(spark, f"{table_dir}/runs", RUNS)
     attempts = runs.groupBy("run").agg(F.min("attempt").alias("attempt"))
-    rows = _appended(spark, f"{table_dir}/{name}", schema)
+    rows = read_appended(spark, f"{table_dir}/{name}", schema)
     return rows.join(J.checked_broadcast(attempts, bound=runs), ["run", "attempt"], "left_semi").drop("attempt")
 
 
@@ -260,7 +269,7 @@ def run_user_insert(
     """
     spark = requests.sparkSession
     run = run or f"run-{uuid.uuid4().hex}"
-    done = _appended(spark, f"{table_dir}/runs", RUNS).agg(
+    done = read_appended(spark, f"{table_dir}/runs", RUNS).agg(
         F.count_if(F.col("run") == run).alias("commits"), F.max("next_id").alias("next_id")
     ).first()
     if done["commits"] == 0:
@@ -286,7 +295,7 @@ def _insert_attempt(
     )
     for name, rows in (("rows", new_rows), ("quarantine", rejected)):
         rows.withColumns(tags).write.mode("append").partitionBy("attempt").parquet(f"{table_dir}/{name}")
-    written = _appended(spark, f"{table_dir}/rows", NEW_ROWS).filter(F.col("attempt") == attempt)
+    written = read_appended(spark, f"{table_dir}/rows", NEW_ROWS).filter(F.col("attempt") == attempt)
     summary = written.agg(F.count("*").alias("accepted")).select(
         F.lit(run).alias("run"),
         F.lit(attempt).alias("attempt"),

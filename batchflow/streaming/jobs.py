@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from batchflow.operators import joins as J
 from batchflow.operators import records as R
@@ -91,20 +90,24 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- lookup join -------------------------------------------------------------
 
 
+JOINED_FACTS = "key string, name string, f1 string, f2 string"
+
+
 def run_lookup_join_stream(names: DataFrame, facts: DataFrame, out: str) -> DataFrame:
     """Stream fact lines against the static name lookup.  The lookup is built
-    once from ``names`` before the first fact and written under
-    ``out/lookup`` (a restart reuses it), so micro-batches only read it.  Each
+    once from ``names`` before the first fact and committed under
+    ``out/lookup`` (a restart reuses it, or builds it anew where the first start
+    stopped halfway), so micro-batches only read it.  Each
     batch writes its joined rows and its counters through a
     :class:`BatchLedger` under ``out``.  Returns the committed rows ``key,
     name, f1, f2``; :func:`lookup_stream_counters` sums the counters."""
     spark = facts.sparkSession
-    lookup_path = f"{out}/lookup"
-    try:
-        built = spark.read.parquet(lookup_path)
-    except AnalysisException:
-        name_lookup(names).select("key", "name").write.parquet(lookup_path)
-        built = spark.read.parquet(lookup_path)
+    prepared = BatchLedger(f"{out}/lookup")
+    if not prepared.is_committed(spark, 0):
+        attempt = prepared.new_attempt()
+        prepared.write("names", name_lookup(names).select("key", "name"), 0, attempt)
+        prepared.commit(spark, 0, attempt)
+    built = prepared.read(spark, "names", "key string, name string").select("key", "name")
     lookup = J.checked_broadcast(built, bound=names)
     ledger = BatchLedger(out)
     parsed = R.parse_fact_records(facts)
@@ -125,12 +128,12 @@ def run_lookup_join_stream(names: DataFrame, facts: DataFrame, out: str) -> Data
         ledger.commit(spark, batch_id, attempt)
 
     _run(parsed.writeStream.foreachBatch(sink), f"{out}/checkpoint")
-    return ledger.read(facts.sparkSession, "rows").select("key", "name", "f1", "f2")
+    return ledger.read(spark, "rows", JOINED_FACTS).select("key", "name", "f1", "f2")
 
 
 def lookup_stream_counters(spark: SparkSession, out: str) -> DataFrame:
     """``counter, value`` summed over all committed batches."""
-    counters = BatchLedger(out).read(spark, "counters")
+    counters = BatchLedger(out).read(spark, "counters", "counter string, value bigint")
     return counters.groupBy("counter").agg(F.sum("value").cast("bigint").alias("value"))
 
 

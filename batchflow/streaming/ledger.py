@@ -21,24 +21,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from batchflow.operators.joins import checked_broadcast
+from batchflow.sources.tables import read_appended
 
 
 class BatchLedger:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+    def _commits(self, spark: SparkSession) -> DataFrame:
+        return read_appended(spark, f"{self.root}/_commits", "batch_id bigint, attempt string")
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        commits = self._commits(spark)
-        return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return self._commits(spark).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def new_attempt(self) -> str:
         return f"attempt-{uuid.uuid4().hex[:12]}"
@@ -51,14 +47,9 @@ class BatchLedger:
         row = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame | None:
-        """Committed rows of output ``name`` (with ``batch_id``), or None."""
-        commits = self._commits(spark)
-        if commits is None:
-            return None
-        first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        try:
-            rows = spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+    def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """Committed rows of output ``name``, whose columns are ``schema``, with
+        their ``batch_id``; an empty table while there are none."""
+        first = self._commits(spark).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        rows = read_appended(spark, f"{self.root}/{name}", f"{schema}, batch_id bigint, attempt string")
         return rows.join(checked_broadcast(first), ["batch_id", "attempt"], "left_semi").drop("attempt")

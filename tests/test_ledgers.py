@@ -24,14 +24,14 @@ def test_only_committed_attempts_are_read(spark, scratch):
     rows = spark.createDataFrame([(1,), (2,)], "v int")
     lost = ledger.new_attempt()
     ledger.write("rows", rows, 0, lost)  # a crash before the commit
-    assert ledger.read(spark, "rows") is None
+    assert ledger.read(spark, "rows", "v int").count() == 0
     kept = ledger.new_attempt()
     ledger.write("rows", rows, 0, kept)
     ledger.commit(spark, 0, kept)
     assert ledger.is_committed(spark, 0)
-    assert sorted(r["v"] for r in ledger.read(spark, "rows").collect()) == [1, 2]
+    assert sorted(r["v"] for r in ledger.read(spark, "rows", "v int").collect()) == [1, 2]
     ledger.write("rows", spark.createDataFrame([(3,)], "v int"), 1, ledger.new_attempt())
-    assert sorted(r["v"] for r in ledger.read(spark, "rows").collect()) == [1, 2]
+    assert sorted(r["v"] for r in ledger.read(spark, "rows", "v int").collect()) == [1, 2]
 
 
 # Made-up insert requests and user tables for the tests.

@@ -129,3 +129,27 @@ def test_whole_table_queries_never_gather_into_one_partition(spark, sf01):
     ]
     for df in frames:
         assert "SinglePartition" not in plan_of(df)
+
+
+@pytest.mark.parametrize("join", [J.broadcast_lookup_join, J.merge_join])
+def test_a_hot_key_is_split_when_the_lookup_is_large(spark, join):
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    previous = {key: spark.conf.get(key, None) for key in low}
+    for key, value in low.items():
+        spark.conf.set(key, value)
+    try:
+        facts = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 7, id) AS key", "uuid() AS f")
+        names = spark.range(60_000).selectExpr("id AS key", "CAST(id AS STRING) AS name")
+        lookup = names.groupBy("key").agg({"name": "max"}).toDF("key", "name")
+        joined = join(facts, lookup, "key", max_rows=10)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in plan_of(joined)
+    finally:
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

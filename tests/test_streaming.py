@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from batchflow.operators import text as T
@@ -14,6 +15,8 @@ from batchflow.plans.lookups import lookup_join
 from batchflow.plans.users import answer_lookups
 from batchflow.sources.tables import read_table
 from batchflow.streaming import jobs as S
+from batchflow.streaming.ledger import BatchLedger
+from tests.helpers import lines_df
 from tests.oracle import normalized
 
 
@@ -95,3 +98,18 @@ def test_hourly_counts_keep_late_rows(spark, scratch):
     final = S.run_requests_per_hour_stream(stream_of(spark, src, schema), out)
     got = sorted((r["hour"], r["requests"], r["accepted"], r["rejected"]) for r in final.collect())
     assert got == [(t0, 3, 0, 3), (t0 + dt.timedelta(hours=6), 5, 5, 0)]
+
+
+def test_lookup_join_stream_restarts_after_a_stop_in_its_lookup(spark, scratch, monkeypatch):
+    # Made-up name and fact lines; the first facts hold no valid line.
+    names = lines_df(spark, ["7\tann", "8\tbo"], "names.txt")
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    lines_df(spark, ["7 two"], "a.txt").write.mode("append").parquet(src)
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchLedger, "commit", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            S.run_lookup_join_stream(names, stream_of(spark, src, names.schema), out)
+    assert S.run_lookup_join_stream(names, stream_of(spark, src, names.schema), out).count() == 0
+    lines_df(spark, ["7 math 90"], "b.txt").write.mode("append").parquet(src)
+    final = S.run_lookup_join_stream(names, stream_of(spark, src, names.schema), out)
+    assert [tuple(r) for r in final.collect()] == [("7", "ann", "math", "90")]

@@ -4,12 +4,17 @@ up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchflow.functions.json import single_object
 from batchflow.operators.ordering import top_k_distinct
+from batchflow.plans.documents import run_text_round_trip
 from batchflow.streaming.jobs import run_requests_per_hour_stream
+from tests.helpers import lines_df
 
 
 def test_text_after_an_object_is_malformed(spark):
@@ -35,3 +40,12 @@ def test_rows_that_come_days_late_are_counted(spark, scratch):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
     counts = run_requests_per_hour_stream(stream, f"{scratch}/out")
     assert sum(r["requests"] for r in counts.collect()) == 4
+
+
+def test_round_trip_keeps_files_with_hidden_names(spark, scratch):
+    paths = ["a.txt", "_b.txt", ".c/_d.txt", "e%5F_%25.txt"]
+    lines = reduce(DataFrame.unionByName, [lines_df(spark, [p, ""], p) for p in paths])
+    back = run_text_round_trip(lines, os.path.join(scratch, "texts")).collect()
+    assert sorted((r["path"], r["ord"], r["value"]) for r in back) == sorted(
+        (p, n, v) for p in paths for n, v in ((1, p), (2, ""))
+    )

@@ -9,15 +9,16 @@ Samples are banded: documents that agree in a band, or in two neighbouring ones,
 are candidates.
 
 Pairs are never listed within a group of candidates.  Every group has a hub, the
-member that shares most bands with others, and members are compared with their
-hubs only.  Finer groups (two bands) have hubs of their own, which finds links
-between documents that resemble each other more than the hub.  The exact weighted
-Jaccard similarity then decides, and classes are the connected components.
+member that shares most bands with others.  Members are compared with their hub by
+the exact weighted Jaccard similarity, and classes are the connected components of
+the links found.  A group whose members are all in one class is settled.  One with
+several classes goes on with ``HUBS`` other hubs, which are compared with members of
+other classes, until no group gains a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +36,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 SAMPLES = BANDS * ROWS
 
+#: Hubs of a group in every round but the first, which has one.
+HUBS = 8
+
 #: Document frequencies are counted by hashed shingle.  The shares of documents
 #: per bucket, and so the weights, do not depend on the size of the corpus.
 _FREQUENCY_BITS = 17
@@ -112,20 +116,34 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(common / total) if total else 0.0
 
 
-def candidate_links(keys: DataFrame) -> DataFrame:
-    """``id, hub`` for documents that share a key, from ``id, key``.
+def link_groups(keys: DataFrame, near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links ``id, hub`` that join documents to classes, from ``id, key``.
 
-    A hub is the member of a group with most company over all its groups.
+    ``near`` keeps the pairs ``id, hub`` that resemble each other.  It is asked
+    about documents that share a key and are not yet in one class.
     """
     groups = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = store(keys.join(groups, "key"), "shared-bands")
     company = shared.groupBy("id").agg(F.sum("members").alias("company"))
-    hubs = (
-        shared.join(company, "id")
-        .groupBy("key")
-        .agg(F.max(F.struct("company", F.col("id").alias("hub")))["hub"].alias("hub"))
-    )
-    return shared.join(hubs, "key").where("id <> hub").select("id", "hub").distinct()
+    # The class of a document is its own id until a link is found.
+    open_ = store(shared.join(company, "id").select("key", "id", "company", F.col("id").alias("class")), "open-bands")
+    links, hubs_per_group = None, 1
+    while True:
+        part = F.pmod(F.xxhash64("id"), F.lit(hubs_per_group)).alias("part")
+        best = F.max(F.struct("company", F.col("id").alias("hub"), F.col("class").alias("hub_class")))
+        hubs = open_.groupBy("key", part).agg(best.alias("best")).select("key", "best.hub", "best.hub_class")
+        pairs = open_.join(hubs, "key").where("class <> hub_class")
+        pairs = pairs.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
+        found = store(near(pairs), "near-links")
+        links = found if links is None else links.union(found)
+        if hubs_per_group == HUBS and found.isEmpty():
+            return links
+        classes = connected_components(links).select(F.col("node").alias("id"), "component")
+        rest = open_.join(hubs.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti")
+        rest = rest.join(classes, "id", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
+        several = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        open_ = store(rest.join(several, "key", "left_semi"), "open-bands")
+        hubs_per_group = HUBS
 
 
 def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,11 +186,13 @@ def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         bag = lru_cache(maxsize=256)(lambda text: weighted_shingles(text, shared_weights.value))
         return pd.Series([similarity(bag(a), bag(b)) for a, b in zip(left, right, strict=True)])
 
-    links = candidate_links(keys.distinct())
-    pairs = links.join(texts, "id").select("id", "hub", F.col("text").alias("left"))
-    pairs = pairs.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("right")), "hub")
-    near = pairs.where(resemblance("left", "right") >= SIMILARITY).select("id", "hub")
-    classes = connected_components(near.union(same.where("id <> first")))
+    def near(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(texts, "id").select("id", "hub", F.col("text").alias("left"))
+        pairs = pairs.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("right")), "hub")
+        return pairs.where(resemblance("left", "right") >= SIMILARITY).select("id", "hub")
+
+    links = link_groups(keys.distinct(), near)
+    classes = connected_components(links.union(same.where("id <> first")))
     return (
         texts.select("id")
         .join(classes.select(F.col("node").alias("id"), "component"), "id", "left")

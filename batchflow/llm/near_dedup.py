@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchflow.llm.components import connected_components
@@ -116,11 +116,12 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(common / total) if total else 0.0
 
 
-def link_groups(keys: DataFrame, near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_groups(keys: DataFrame, texts: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
     """Links ``id, hub`` that join documents to classes, from ``id, key``.
 
-    ``near`` keeps the pairs ``id, hub`` that resemble each other.  It is asked
-    about documents that share a key and are not yet in one class.
+    ``alike`` decides on two texts of ``id, text``.  It is asked about documents
+    that share a key and are not yet in one class.  Only texts of documents in
+    open groups go on to the next round.
     """
     groups = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = store(keys.join(groups, "key"), "shared-bands")
@@ -134,7 +135,10 @@ def link_groups(keys: DataFrame, near: Callable[[DataFrame], DataFrame]) -> Data
         hubs = open_.groupBy("key", part).agg(best.alias("best")).select("key", "best.hub", "best.hub_class")
         pairs = open_.join(hubs, "key").where("class <> hub_class")
         pairs = pairs.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
-        found = store(near(pairs), "near-links")
+        texts = store(texts.join(open_.select("id"), "id", "left_semi"), "open-texts")
+        pairs = pairs.join(texts.select("id", F.col("text").alias("left")), "id")
+        pairs = pairs.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("right")), "hub")
+        found = store(pairs.where(alike(F.col("left"), F.col("right"))).select("id", "hub"), "near-links")
         links = found if links is None else links.union(found)
         if hubs_per_group == HUBS and found.isEmpty():
             return links
@@ -186,12 +190,7 @@ def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         bag = lru_cache(maxsize=256)(lambda text: weighted_shingles(text, shared_weights.value))
         return pd.Series([similarity(bag(a), bag(b)) for a, b in zip(left, right, strict=True)])
 
-    def near(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(texts, "id").select("id", "hub", F.col("text").alias("left"))
-        pairs = pairs.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("right")), "hub")
-        return pairs.where(resemblance("left", "right") >= SIMILARITY).select("id", "hub")
-
-    links = link_groups(keys.distinct(), near)
+    links = link_groups(keys.distinct(), texts, lambda left, right: resemblance(left, right) >= SIMILARITY)
     classes = connected_components(links.union(same.where("id <> first")))
     return (
         texts.select("id")

@@ -80,8 +80,8 @@ def test_near_copies_share_a_class(spark):
 def test_groups_are_searched_beyond_their_first_hub(spark):
     # One group of candidates in which the member with most company, 9, is like no other.
     keys = spark.createDataFrame([(i, 1) for i in range(10)] + [(9, 2), (8, 2)], "id int, key int")
-    alike = spark.createDataFrame([(1, 0), (3, 2), (5, 4), (4, 3)], "id int, hub int")
-    links = near_dedup.link_groups(keys, lambda pairs: pairs.join(alike, ["id", "hub"]))
+    texts = spark.createDataFrame(enumerate("aabbbbcdef"), "id int, text string")
+    links = near_dedup.link_groups(keys, texts, lambda left, right: left == right)
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 2, 5: 2}
 

@@ -112,7 +112,7 @@ def heavy_hitters(
     Two passes, both in the JVM with bounded memory per task:
 
     1. A frequent-items sketch (``approx_top_k``, at most ``tracked`` counters
-       per task, merged across tasks) proposes the ``candidates`` tokens with
+       per task, merged in two levels) proposes the ``candidates`` tokens with
        the largest estimated counts.  Its estimates are off by at most about
        ``3.5 / tracked`` of all tokens, far below ``fraction``, so every token
        above ``fraction * N`` is among them as long as ``candidates`` exceeds
@@ -125,12 +125,19 @@ def heavy_hitters(
         raise ValueError("candidates must exceed 1 / fraction")
     spark = lines.sparkSession
     tokens = tokenize(lines, col)
-    sketch = tokens.agg(
-        F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"),
-        F.count("*").alias("n"),
-    ).first()
-    threshold = sketch["n"] * fraction
-    proposed = spark.createDataFrame([(item["item"],) for item in sketch["top"]], "word string")
+    # No task merges the sketches of all tasks: parts first, then the few parts.
+    parts = (
+        tokens.select("word", (F.spark_partition_id() % 64).alias("part"))
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n"))
+    )
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")
+    )
+    found = merged.select(F.expr(f"approx_top_k_estimate(sketch, {candidates})").alias("top"), "n").first()
+    top, total = found or ([], 0)
+    threshold = total * fraction
+    proposed = spark.createDataFrame([(item["item"],) for item in top], "word string")
     exact = (
         tokens.join(F.broadcast(proposed), "word", "left_semi")
         .groupBy("word")

@@ -61,3 +61,8 @@ def test_quantiles_on_a_skewed_column(spark):
     df = spark.createDataFrame(rows, "n int")
     stats = df.agg(F.percentile_approx("n", [0.5], 10_000).alias("m")).first()["m"]
     assert abs(stats[0] - 450) <= 20
+
+
+def test_heavy_hitters_of_an_empty_table(spark):
+    lines = spark.createDataFrame([], "path string, offset bigint, value string")
+    assert T.heavy_hitters(lines).count() == 0

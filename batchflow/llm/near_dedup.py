@@ -11,9 +11,10 @@ are candidates.
 Pairs are never listed within a group of candidates.  Every group has a hub, the
 member that shares most bands with others.  Members are compared with their hub by
 the exact weighted Jaccard similarity, and classes are the connected components of
-the links found.  A group whose members are all in one class is settled.  One with
-several classes goes on with ``HUBS`` other hubs, which are compared with members of
-other classes, until no group gains a link.
+the links found.  A group whose members are all in one class is settled.  Members of
+the others are grouped anew by their rare shingles, which separates documents that
+have only common passages in common.  These groups go on with more and more hubs
+until each has one class or all its members have been compared.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchflow.llm.components import connected_components
@@ -36,7 +37,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 SAMPLES = BANDS * ROWS
 
-#: Hubs of a group in every round but the first, which has one.
+#: A group has one hub at first, and in every later round so many times more.
 HUBS = 8
 
 #: Document frequencies are counted by hashed shingle.  The shares of documents
@@ -116,18 +117,45 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(common / total) if total else 0.0
 
 
-def link_groups(keys: DataFrame, texts: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+def rare_shingles(bags: DataFrame) -> DataFrame:
+    """``id, key`` such that documents of ``SIMILARITY`` or more share a key.
+
+    ``bags`` has a row ``id, shingle, share`` for every distinct shingle of a
+    document, with its share of the document's weight.  Shingles are put in one
+    order for all documents, the rarest first.  What precedes the first shingle that
+    two near copies share is missing from one of them, so that shingle and all that
+    follow it weigh at least ``SIMILARITY`` of either document.  Only such shingles
+    become keys; passages that many documents share come last and are left out.
+    """
+    known = bags.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    from_end = Window.partitionBy("id").orderBy(F.desc("documents"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    following = bags.join(known, "shingle").withColumn("following", F.sum("share").over(from_end))
+    return following.where(F.col("following") >= SIMILARITY - 1e-6).select("id", F.col("shingle").alias("key"))
+
+
+def open_groups(keys: DataFrame) -> DataFrame:
+    """``key, id, company`` of the keys that several documents share; ``company``
+    counts the members of all groups of a document."""
+    groups = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = store(keys.join(groups, "key"), "shared-keys")
+    return shared.join(shared.groupBy("id").agg(F.sum("members").alias("company")), "id").select("key", "id", "company")
+
+
+def link_groups(
+    keys: DataFrame,
+    texts: DataFrame,
+    alike: Callable[[Column, Column], Column],
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links ``id, hub`` that join documents to classes, from ``id, key``.
 
     ``alike`` decides on two texts of ``id, text``.  It is asked about documents
     that share a key and are not yet in one class.  Only texts of documents in
-    open groups go on to the next round.
+    open groups go on to the next round.  ``regroup`` gives narrower keys for the
+    texts that are left after the first hubs; all that are alike must share one.
     """
-    groups = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = store(keys.join(groups, "key"), "shared-bands")
-    company = shared.groupBy("id").agg(F.sum("members").alias("company"))
     # The class of a document is its own id until a link is found.
-    open_ = store(shared.join(company, "id").select("key", "id", "company", F.col("id").alias("class")), "open-bands")
+    open_ = store(open_groups(keys).withColumn("class", F.col("id")), "open-groups")
     links, hubs_per_group = None, 1
     while True:
         part = F.pmod(F.xxhash64("id"), F.lit(hubs_per_group)).alias("part")
@@ -140,14 +168,21 @@ def link_groups(keys: DataFrame, texts: DataFrame, alike: Callable[[Column, Colu
         pairs = pairs.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("right")), "hub")
         found = store(pairs.where(alike(F.col("left"), F.col("right"))).select("id", "hub"), "near-links")
         links = found if links is None else links.union(found)
-        if hubs_per_group == HUBS and found.isEmpty():
-            return links
-        classes = connected_components(links).select(F.col("node").alias("id"), "component")
+        # A hub has been compared with its whole group and leaves it.
         rest = open_.join(hubs.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti")
-        rest = rest.join(classes, "id", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
+        if not found.isEmpty():
+            classes = connected_components(links).select(F.col("node").alias("id"), "component")
+            rest = rest.join(classes, "id", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
         several = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        open_ = store(rest.join(several, "key", "left_semi"), "open-bands")
-        hubs_per_group = HUBS
+        open_ = store(rest.join(several, "key", "left_semi"), "open-groups")
+        if open_.isEmpty():
+            return links
+        if regroup is not None:
+            members = open_.select("id", "class").distinct()
+            narrower = open_groups(regroup(texts.join(members, "id", "left_semi")))
+            open_, regroup = store(narrower.join(members, "id").select(*open_.columns), "open-groups"), None
+        else:
+            hubs_per_group *= HUBS
 
 
 def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,7 +225,17 @@ def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         bag = lru_cache(maxsize=256)(lambda text: weighted_shingles(text, shared_weights.value))
         return pd.Series([similarity(bag(a), bag(b)) for a, b in zip(left, right, strict=True)])
 
-    links = link_groups(keys.distinct(), texts, lambda left, right: resemblance(left, right) >= SIMILARITY)
+    def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for id_, text in zip(batch["id"], batch["text"], strict=True):
+                shingles, own = weighted_shingles(text, shared_weights.value)
+                yield pd.DataFrame({"id": id_, "shingle": shingles.view(np.int64), "share": own / own.sum()})
+
+    def regroup(left: DataFrame) -> DataFrame:
+        bags = left.dropDuplicates(["id"]).mapInPandas(shares, f"id {id_type}, shingle bigint, share double")
+        return rare_shingles(store(bags, "open-shingles"))
+
+    links = link_groups(keys.distinct(), texts, lambda left, right: resemblance(left, right) >= SIMILARITY, regroup)
     classes = connected_components(links.union(same.where("id <> first")))
     return (
         texts.select("id")

@@ -6,7 +6,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from batchflow.llm import exact_dedup, near_dedup, repeats
@@ -86,10 +88,35 @@ def test_groups_are_searched_beyond_their_first_hub(spark):
     assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 2, 5: 2}
 
 
+def test_large_groups_are_compared_to_the_end(spark):
+    # 400 members of one group, all different but for two.
+    keys = spark.createDataFrame([(i, 1) for i in range(400)], "id int, key int")
+    texts = spark.createDataFrame([(i, str(max(i, 1))) for i in range(400)], "id int, text string")
+    links = near_dedup.link_groups(keys, texts, lambda left, right: left == right)
+    assert [tuple(r) for r in links.collect()] == [(1, 0)]
+
+
+def test_documents_that_are_alike_share_a_rare_shingle(spark):
+    rng = random.Random(11)
+    flat = np.ones(1 << near_dedup._FREQUENCY_BITS, np.float32)
+    common, bags = prose(rng, 150), []
+    for _ in range(40):
+        own = prose(rng, rng.randint(10, 60)).split()
+        for changes in range(3):
+            own[:changes] = prose(rng, changes).split()
+            bags.append(near_dedup.weighted_shingles(f"{common} {' '.join(own)}", flat))
+    rows = [(i, int(s), float(w / b[1].sum())) for i, b in enumerate(bags) for s, w in zip(b[0].view(np.int64), b[1], strict=True)]
+    keys = defaultdict(set)
+    for r in near_dedup.rare_shingles(spark.createDataFrame(rows, "id int, shingle bigint, share double")).collect():
+        keys[r["id"]].add(r["key"])
+    pairs = [(i, j) for i in range(len(bags)) for j in range(i)]
+    alike = [(i, j) for i, j in pairs if near_dedup.similarity(bags[i], bags[j]) >= near_dedup.SIMILARITY]
+    assert len(alike) >= 80 and all(keys[i] & keys[j] for i, j in alike)
+    assert sum(bool(keys[i] & keys[j]) for i, j in pairs) < len(pairs)
+
+
 def test_samples_agree_as_often_as_the_similarity():
     rng = random.Random(5)
-    import numpy as np
-
     flat = np.ones(1 << near_dedup._FREQUENCY_BITS, np.float32)
     agreed, wanted = [], []
     for _ in range(60):

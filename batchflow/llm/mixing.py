@@ -10,9 +10,9 @@ source.
 
 A target of 2.3 times a source's words means two whole repetitions of all its
 documents and a seeded sample holding 0.3 of its words.  Documents are hashed
-to ``SLOTS`` slots; the sample is the longest prefix of slots that fits the
-fraction and the one further slot that fills the gap best, so it never needs an
-order over documents.
+to ``SLOTS`` slots; the sample takes the slots in turn, passing over those that are
+larger than what is left of the fraction, and the one further slot that fills the
+gap best, so it never needs an order over documents.
 """
 
 from __future__ import annotations
@@ -80,6 +80,42 @@ def fill_targets(sizes: DataFrame, max_epochs: int) -> DataFrame:
     )
 
 
+def fill_gaps(slots: DataFrame) -> DataFrame:
+    """``source, last_slot, later_slots``: the slots that fill each source's gap.
+
+    ``slots`` has a row ``source, slot, words, gap`` per slot.  All slots up to
+    ``last_slot`` are taken, and those in ``later_slots``.  A slot that is larger
+    than what is left of the gap is set aside and the others go on in order, until
+    none fits.  Then the one slot that fits the rest best is taken, if that helps.
+    """
+    of_source = Window.partitionBy("source")
+    upto = F.sum("words").over(of_source.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0))
+    first = store(slots.withColumn("fits", upto <= F.col("gap")), "mix-gaps")
+    last = first.where("fits").groupBy("source").agg(F.max("slot").alias("last_slot"))
+    later, current = None, first
+    while True:
+        left = F.col("gap") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("words"))).over(of_source), F.lit(0))
+        rest = current.withColumn("gap", left).where("NOT fits AND words > 0")
+        small = F.when(F.col("words") <= F.col("gap"), F.col("words"))
+        upto = F.sum(small).over(of_source.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0))
+        fits = F.coalesce(small.isNotNull() & (upto <= F.col("gap")), F.lit(False))
+        current = store(rest.withColumn("fits", fits), "mix-gaps")
+        taken = current.where("fits").select("source", "slot")
+        if taken.isEmpty():
+            break
+        later = taken if later is None else later.union(taken)
+    miss = F.abs(F.col("gap") - F.col("words"))
+    best = current.where(miss < F.col("gap")).groupBy("source").agg(F.min(F.struct(miss, "slot"))["slot"].alias("slot"))
+    later = best if later is None else later.union(best)
+    later = later.groupBy("source").agg(F.collect_list("slot").alias("later_slots"))
+    # Null is a source too, so the two are put together by grouping.
+    none = F.lit(None)
+    both = last.withColumn("later_slots", none.cast("array<int>")).union(
+        later.select("source", none.cast("int").alias("last_slot"), "later_slots")
+    )
+    return both.groupBy("source").agg(F.max("last_slot").alias("last_slot"), F.first("later_slots", True).alias("later_slots"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -121,24 +157,10 @@ def mix_sources(
     targets = fill_targets(with_source(sizes, weights), max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     plan = targets.withColumn("whole", whole).withColumn("extra", F.col("target") - F.col("whole") * F.col("source_size"))
-    # Slots are taken in order while they fit the extra words; then the one slot
-    # that fits the gap best, which matters where single documents are long.
-    of_source = Window.partitionBy("source")
-    upto = of_source.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    filled = with_source(slots.withColumn("upto", F.sum("words").over(upto)), plan)
-    fits = (F.col("extra") > 0) & (F.col("upto") <= F.col("extra"))
-    gap = F.col("extra") - F.coalesce(F.max(F.when(fits, F.col("upto"))).over(of_source), F.lit(0))
-    miss = F.abs(F.col("gap") - F.col("words"))
-    cuts = (
-        filled.withColumn("fits", fits)
-        .withColumn("gap", gap)
-        .groupBy("source", "source_size", "target", "whole")
-        .agg(
-            F.max(F.when(F.col("fits"), F.col("slot"))).alias("last_slot"),
-            F.min(F.when(~F.col("fits") & (miss < F.col("gap")), F.struct(miss, "slot")))["slot"].alias("gap_slot"),
-        )
-    )
-    sampled = F.coalesce(F.col("slot") <= F.col("last_slot"), F.lit(False)) | F.col("slot").eqNullSafe(F.col("gap_slot"))
+    chosen = fill_gaps(with_source(slots, plan).where("extra > 0").select("source", "slot", "words", F.col("extra").alias("gap")))
+    cuts = with_source(plan.select("source", "source_size", "target", "whole"), chosen)
+    later = F.coalesce(F.array_contains("later_slots", F.col("slot")), F.lit(False))
+    sampled = F.coalesce(F.col("slot") <= F.col("last_slot"), F.lit(False)) | later
     copies = F.col("whole") + F.when(sampled, 1).otherwise(0)
     new = ["size", "source_size", "target", "copies"]
     return (

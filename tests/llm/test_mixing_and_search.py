@@ -53,6 +53,16 @@ def test_targets_equal_repeated_redistribution(spark):
     assert {r["doc_id"]: r["copies"] for r in again} == {r["doc_id"]: r["copies"] for r in rows}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_very_long_document_does_not_end_the_sample(spark, seed):
+    # Source b may take 350 of its 1,400 words, of which one document has 1,000.
+    rows = [(i, "w " * (1000 if i == 0 else 4), "b") for i in range(101)] + [(1000, "w " * 700, "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weights = spark.createDataFrame([("a", 1500.0), ("b", 300.0)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights, seed=seed).where("source = 'b'").collect()
+    assert sum(r["size"] * r["copies"] for r in mixed) == pytest.approx(mixed[0]["target"], abs=4)
+
+
 def test_mix_of_empty_and_wordless_tables(spark):
     docs = source_docs(spark)
     weights = mixing.weights_in_turn(docs.select("source"), (5, 2, 1))

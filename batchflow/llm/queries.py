@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm import bpe, exact_dedup, language, mixing, near_dedup, pieces, repeats, search, toxicity
+from batchflow.llm import bpe, codes, exact_dedup, language, lexical, mixing, near_dedup, personal_data, pieces, repeats, search, toxicity
+from batchflow.llm.storage import store
+from batchflow.operators.joins import checked_broadcast
 from batchflow.sources.tables import read_table
 
 
@@ -116,3 +118,48 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = raw.select(F.col("vec_id").alias("id"), finite.alias("vector"))
     found = search.nearest_by_inner_product(vectors, vectors.where("id % 50 = 0"), 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by shared terms:
+    ``item_id, rank, doc_id, score``."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return lexical.rank_documents(docs, items, 10).withColumnRenamed("id", "doc_id")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, with its error and that of its label:
+    ``vec_id, code, error, label_error, codebooks_sha256``."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    compressed, books = codes.compress_vectors(vectors)
+    compressed = store(compressed, "vector-codes")
+    per_label = store(compressed.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    same_label = compressed["label"].eqNullSafe(per_label["label"])
+    return compressed.join(checked_broadcast(per_label), same_label).select(
+        "vec_id",
+        F.lower(F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")))).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: ``doc_id, n_email, n_ip, n_card, n_phone,
+    base_sha256, spans``.
+
+    Counts and digest cover what fixed patterns find, ``spans`` also what the random
+    field adds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs)).select("doc_id", "spans")
+    certain = F.filter("spans", lambda s: s["certain"])
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *[number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(personal_data.written_out(certain), 256).alias("base_sha256"),
+        personal_data.written_out(F.col("spans")).alias("spans"),
+    )

@@ -198,11 +198,26 @@ def _sum_at(target: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(target, column, size) for column in rows.T], axis=1)
 
 
+def _labelled(labels: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """False for words without a finding that are linked, over any number of similar
+    words, to one with a finding."""
+    reached = labels < OTHER
+    while (further := reached[source] & ~reached[target]).any():
+        reached[target[further]] = True
+    return ~reached | (labels < OTHER)
+
+
 def fit(documents: list[Words], *, penalty: float = 1e-3, steps: int = 200) -> PersonalDataField:
     """A field that explains each word's label by its features and the labels of the
-    words linked to it (pseudo-likelihood), by Adam steps."""
+    words linked to it (pseudo-likelihood), by Adam steps.
+
+    A word that no pattern covers but that resembles one in a finding may well be a
+    further mention.  Its label is unknown, so nothing is learned from it."""
     source, target, kind = _links(documents)
     labels = np.concatenate([d.labels for d in documents])
+    known = _labelled(labels, source[kind == 2], target[kind == 2])
+    both = known[source] & known[target]
+    source, target, kind = source[both], target[both], kind[both]
     features = np.concatenate([d.features for d in documents])
     wanted = np.eye(OTHER + 1)[labels]
     sizes = [(_FEATURES * _VALUES, OTHER + 1), (3, OTHER + 1, OTHER + 1)]
@@ -211,7 +226,7 @@ def fit(documents: list[Words], *, penalty: float = 1e-3, steps: int = 200) -> P
     for step in range(1, steps + 1):
         weights, fits = values
         scores = weights[features].sum(axis=1) + _sum_at(target, fits[kind, labels[source]], len(labels))
-        error = (np.exp(_normal(scores)) - wanted) / len(labels)
+        error = (np.exp(_normal(scores)) - wanted) * known[:, None] / len(labels)
         of_features = np.stack([np.bincount(features.ravel(), np.repeat(e, _FEATURES), sizes[0][0]) for e in error.T], axis=1)
         of_links = np.zeros(sizes[1])
         np.add.at(of_links, (kind, labels[source]), error[target])

@@ -263,7 +263,11 @@ def train(docs: DataFrame, *, text_col: str = "text", sample: int = SAMPLE) -> P
             yield pd.DataFrame(rows, columns=list(fields))
 
     rows = chosen.mapInPandas(describe, ", ".join(f"{f} array<bigint>" for f in fields)).toPandas()
-    documents = [Words(r.bounds.reshape(-1, 2), r.features.reshape(-1, _FEATURES), r.near, r.similar, r.labels) for r in rows.itertuples()]
+    documents = []
+    for row in rows.itertuples(index=False):
+        # Without Arrow, arrays arrive as lists.
+        bounds, features, *rest = (np.asarray(values, np.int64) for values in row)
+        documents.append(Words(bounds.reshape(-1, 2), features.reshape(-1, _FEATURES), *rest))
     if not documents:
         nothing = np.zeros((_FEATURES * _VALUES, OTHER + 1))
         nothing[:, OTHER] = 1

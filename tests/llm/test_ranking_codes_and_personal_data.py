@@ -204,7 +204,10 @@ def test_pattern_spans_equal_plain_regular_expressions(spark, tables):
         assert set(base) <= set(row["spans"].split(",")) | {""}
 
 
-def test_distant_mentions_share_their_label(spark):
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_distant_mentions_share_their_label(spark, arrow):
+    default = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
     rng = random.Random(14)
     rows = []
     for i in range(400):
@@ -214,6 +217,7 @@ def test_distant_mentions_share_their_label(spark):
         rows.append((i, f"phone +49 30 {local} {filler} " + (f"again: {local} ok" if i % 2 else "end")))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = personal_data.find_personal_data(docs, personal_data.train(docs)).collect()
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", default)
     further = {r["doc_id"]: [r["text"][s["start"] : s["end"]] for s in r["spans"] if not s["certain"]] for r in found}
     repeated = {i: text.split("again: ")[1].split()[0] for i, text in rows if "again" in text}
     assert sum(further[i] == [number] for i, number in repeated.items()) >= 0.9 * len(repeated)

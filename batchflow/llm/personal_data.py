@@ -253,7 +253,7 @@ def train(docs: DataFrame, *, text_col: str = "text", sample: int = SAMPLE) -> P
     """
     texts = docs.select(F.col(f"`{text_col}`").alias("text")).where(F.col("text").rlike("[0-9@]"))
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    chosen = texts.where(share < sample / max(1, texts.count())).limit(2 * sample)
+    chosen = texts.where(share < sample / max(1, texts.count()))
     fields = ("bounds", "features", "near", "similar", "labels")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,7 +262,7 @@ def train(docs: DataFrame, *, text_col: str = "text", sample: int = SAMPLE) -> P
             rows = [[getattr(w, f).ravel() for f in fields] for w in found if len(w.near) <= MOST_WORDS]
             yield pd.DataFrame(rows, columns=list(fields))
 
-    rows = chosen.mapInPandas(describe, ", ".join(f"{f} array<bigint>" for f in fields)).toPandas()
+    rows = chosen.mapInPandas(describe, ", ".join(f"{f} array<bigint>" for f in fields)).limit(2 * sample).toPandas()
     documents = []
     for row in rows.itertuples(index=False):
         # Without Arrow, arrays arrive as lists.

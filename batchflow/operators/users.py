@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchflow.functions.json import flat_json, single_object
+from batchflow.functions.json import STRICT_JSON, flat_json, single_object
 from batchflow.operators.columns import with_columns_once
 from batchflow.operators.ordering import with_global_position
 
@@ -84,23 +84,16 @@ def check_constraints(
     return out.drop("_dup") if key is not None else out
 
 
-def _int_field(v: Column, raw: Column, path: str) -> tuple[Column, Column, Column]:
-    """(absent, ok, value) for an integer field of variant ``v``; ``raw`` is
-    the field's JSON text.  A JSON integer or a string holding one (optional
-    minus and ASCII digits) within 32 bits is ok; absent means missing or
-    JSON null."""
-    field = F.variant_get(v, path, "variant")
-    kind = F.schema_of_variant(field)
-    absent = field.isNull() | F.is_variant_null(field)
-    as_text = F.variant_get(v, path, "string")
-    integer_token = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (
-        kind.startswith("DECIMAL") & raw.rlike(r"\A-?[0-9]+\z")
-    )
-    quoted_integer = (kind == "STRING") & as_text.rlike(r"\A-?[0-9]+\z")
-    candidate = F.when(integer_token | quoted_integer, as_text.try_cast("long"))
-    in_range = candidate.between(_INT32_MIN, _INT32_MAX)
-    ok = absent | F.coalesce(in_range, F.lit(False))
-    return absent, ok, F.when(in_range, candidate.cast("int"))
+def _last_member(members: str, key: str) -> Column:
+    """Value of the last member named ``key``, NULL if there is none."""
+    return F.try_element_at(F.filter(members, lambda m: m["key"] == key), F.lit(-1))["value"]
+
+
+def _int_value(text: Column) -> Column:
+    """The 32-bit integer that ``text`` holds (optional minus and ASCII digits), else
+    NULL."""
+    value = F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))
+    return F.when(value.between(_INT32_MIN, _INT32_MAX), value.cast("int"))
 
 
 def decode_json_objects(
@@ -123,44 +116,36 @@ def decode_json_objects(
     * ``bad <key>``: an int field that is not one (in ``fields`` order);
     * ``null <key>``: a ``required`` field missing or JSON null (in order).
 
-    A missing or null field takes its value from ``defaults`` (else NULL).
+    A missing or null field takes its value from ``defaults`` (else NULL).  Of a
+    repeated key the last value counts, also where it is null.
     Decoded fields are NULL when the error is ``malformed``, ``unknown key``
     or ``bad ...``.  Every parse runs once per row.  Other input columns are
     kept; ``body`` is dropped.
     """
     defaults = dict(defaults or {})
     b = F.col(body)
-    staged = with_columns_once(
-        df,
-        {
-            "_doc": F.try_parse_json(b),
-            "_one": single_object(b),
-            "_keys": F.json_object_keys(b),
-            **{f"_raw_{k}": F.get_json_object(b, f"$.{k}") for k in fields},
-        },
-    )
-    v = F.col("_doc")
+    # The parser keeps every member of an object in order, repeated keys included.
+    members = F.map_entries(F.from_json(b, "map<string,string>", STRICT_JSON))
+    staged = with_columns_once(df, {"_members": F.when(single_object(b), members)})
+    staged = with_columns_once(staged, {f"_raw_{k}": _last_member("_members", k) for k in fields})
     values: dict[str, Column] = {}
     checks: list[tuple[Column, str]] = []
     for key, kind in fields.items():
-        path = f"$.{key}"
+        text = F.col(f"_raw_{key}")
         if kind == "int":
-            absent, ok, value = _int_field(v, F.col(f"_raw_{key}"), path)
-            checks.append((~ok, f"bad {key}"))
+            value = _int_value(text)
+            checks.append((text.isNotNull() & value.isNull(), f"bad {key}"))
         elif kind == "string":
-            # The field's text as written: a JSON string decoded, any other
-            # value (a number such as 30.0, true, an object) as its JSON text.
-            value = F.when(v.isNotNull(), F.col(f"_raw_{key}"))
-            absent = value.isNull()
+            value = text
         else:
             raise ValueError(f"unknown field type {kind!r}")
         if key in defaults:
-            value = F.when(absent, F.lit(defaults[key])).otherwise(value)
+            value = F.when(text.isNull(), F.lit(defaults[key])).otherwise(value)
         values[key] = value
     checks += [(values[k].isNull(), f"null {k}") for k in required]
     allowed = [*fields, *ignored]
-    error = F.when(~F.col("_one") | v.isNull(), F.lit("malformed")).when(
-        F.exists("_keys", lambda k: ~k.isin(*allowed)), F.lit("unknown key")
+    error = F.when(F.col("_members").isNull(), F.lit("malformed")).when(
+        F.exists("_members", lambda m: ~m["key"].isin(*allowed)), F.lit("unknown key")
     )
     for condition, reason in checks:
         error = error.when(condition, F.lit(reason))
@@ -188,9 +173,9 @@ def ingest_json(requests: DataFrame, body: str = "body") -> DataFrame:
     * ``null name`` / ``null sex``: missing or null;
     * ``too long``: name over 30 or sex over 11 characters.
 
-    Strings are decoded exactly (never trimmed or cut); a supplied id is
-    ignored.  Fields are NULL when the error is malformed, unknown key or bad
-    age.  All other input columns are kept.
+    Strings are decoded exactly (never trimmed or cut); of a repeated key the last
+    value counts; a supplied id is ignored.  Fields are NULL when the error is
+    malformed, unknown key or bad age.  All other input columns are kept.
     """
     decoded = decode_json_objects(
         requests,

@@ -374,19 +374,25 @@ def test_export_json_keeps_nulls_and_non_ascii(spark):
     assert got == '{"id":6,"name":"a\\"\\\\é","age":null,"sex":"f"}'
 
 
-def test_line_numbers_survive_many_splits_of_one_file(spark, scratch):
+@pytest.mark.parametrize("max_rows, join", [(1_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_line_numbers_survive_many_splits_of_one_file(spark, scratch, max_rows, join):
     path = os.path.join(scratch, "big.txt")
     values = [f"line {i} " + "x" * (i % 50) for i in range(60_000)]
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write("\r\n".join(values[:30_000]) + "\n" + "\n".join(values[30_000:]))
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    # Many splits, and no broadcast that the reader did not ask for.
+    changed = {"spark.sql.files.maxPartitionBytes": str(64 * 1024), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
     try:
-        lines = read_lines(spark, path, with_order=True)
-        assert lines.rdd.getNumPartitions() > 10
+        lines = read_lines(spark, path, with_order=True, max_rows=max_rows)
+        assert join in lines._jdf.queryExecution().executedPlan().toString()
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
         got = sorted((r["ord"], r["value"]) for r in lines.collect())
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     assert got == [(i + 1, v) for i, v in enumerate(values)]
 
 

@@ -20,6 +20,7 @@ from batchflow.functions.text import parse_int32, split_ws
 from batchflow.operators import joins as J
 from batchflow.operators import records as R
 from batchflow.operators.ordering import top_k, with_global_position
+from batchflow.operators.similarity import similar_texts
 from batchflow.sources.lines import write_lines
 from batchflow.sources.tables import fresh_folder, read_table, stored
 
@@ -410,3 +411,17 @@ def fact_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``nfields, lines`` (valid facts have three)."""
     parsed = R.parse_fact_records(_facts(spark, tables_dir))
     return parsed.groupBy("nfields").agg(F.count("*").alias("lines"))
+
+
+def similar_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that differ by one or two characters, the rarer one being the likelier
+    mistake: ``name_a, name_b, distance, lines_a, lines_b``."""
+    parsed = R.parse_name_records(_names(spark, tables_dir)).filter("valid")
+    names = stored(parsed.groupBy("name").agg(F.count("*").alias("lines")), "names")
+    found = similar_texts(names.select(F.col("name").alias("text")))
+    for side in ("a", "b"):
+        counts = names.select(F.col("name").alias(f"text_{side}"), F.col("lines").alias(f"lines_{side}"))
+        found = found.join(counts, f"text_{side}")
+    return found.select(
+        F.col("text_a").alias("name_a"), F.col("text_b").alias("name_b"), "distance", "lines_a", "lines_b"
+    )

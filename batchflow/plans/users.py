@@ -21,6 +21,7 @@ from batchflow.functions.text import parse_int32
 from batchflow.operators import joins as J
 from batchflow.operators import users as U
 from batchflow.operators.ordering import max_before, top_k
+from batchflow.operators.periods import activity_periods
 from batchflow.sources.lines import tab_line, write_lines
 from batchflow.sources.tables import fresh_folder, read_appended, read_table
 
@@ -140,6 +141,16 @@ def lookup_outcomes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def user_interest_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a user was looked up again and again, without a pause of more
+    than a day: ``id, started_at, ended_at, lookups``."""
+    lookups = _lookups(spark, tables_dir).select(requested_id().alias("id"), "requested_at")
+    periods = activity_periods(lookups.filter(F.col("id").isNotNull()), "id", "requested_at")
+    users = _users(spark, tables_dir)
+    known = periods.join(J.checked_broadcast(users.select("id"), bound=users), "id", "left_semi")
+    return known.withColumnRenamed("events", "lookups")
+
+
 # -- insert requests ---------------------------------------------------------
 
 

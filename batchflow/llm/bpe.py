@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -55,11 +56,12 @@ class BytePairCodec:
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         as_bytes = {token: bytes(letters[c] for c in token) for token in vocab if token not in added}
         size = max([*vocab.values(), *added.values()]) + 1
-        self.tokens = [b""] * size
+        tokens = [b""] * size
         for token, value in as_bytes.items():
-            self.tokens[vocab[token]] = value
+            tokens[vocab[token]] = value
         for token, token_id in added.items():
-            self.tokens[token_id] = token.encode()
+            tokens[token_id] = token.encode()
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.byte_ids = {b: vocab[c] for c, b in letters.items()}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.ranks = {(vocab[left], vocab[right]): rank for rank, (left, right) in enumerate(merges)}
@@ -133,9 +135,19 @@ class BytePairCodec:
         parts = self.added_pattern.split(text)
         return b"".join(self.added.get(part) or b"".join(map(ids_of, find(part))) for part in parts)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids; bytes that are not UTF-8 become U+FFFD."""
+        # The bytes of all tokens in a row; each text is a part of them.
+        parts = self.tokens.take(ids.values)
+        _, bounds, data = parts.buffers()
+        ends = np.frombuffer(bounds, np.int64)[ids.offsets.to_numpy()]
+        missing = ids.is_null()
+        whole = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data])
+        try:
+            texts = whole.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.as_py().decode("utf-8", "replace") for text in whole], pa.large_string())
+        return pc.if_else(missing, pa.scalar(None, pa.large_string()), texts).cast(pa.string())
 
 
 class _Pieces(dict):
@@ -199,8 +211,7 @@ def decode_ids(df: DataFrame, tokenizer_json: str, *, ids_col: str = "ids", text
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in batches:
-            texts = [None if ids is None else own.decode(ids) for ids in _values(batch.column(ids_col))]
-            yield _with(batch, [f.name for f in keep], text_col, pa.array(texts, pa.string()))
+            yield _with(batch, [f.name for f in keep], text_col, own.decode(batch.column(ids_col)))
 
     schema = T.StructType([*keep, T.StructField(text_col, T.StringType())])
     return df.select(*[f"`{f.name}`" for f in keep]).mapInArrow(decode, schema)

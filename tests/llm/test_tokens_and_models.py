@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,7 +35,9 @@ def test_ids_and_text_equal_those_of_the_tokenizers_library(text):
     own, other = bpe.codec(bpe.read_tokenizer(PATH)), Tokenizer.from_file(PATH)
     ids = np.frombuffer(own.encode(text), np.int32).tolist()
     assert ids == other.encode(text, add_special_tokens=False).ids
-    assert own.decode(ids) == other.decode(ids, skip_special_tokens=False)
+    lists = [ids, None, ids[: len(ids) // 2], [], ids[len(ids) // 2 :]]  # parts can end within a character
+    decoded = own.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist()
+    assert decoded == [None if part is None else other.decode(part, skip_special_tokens=False) for part in lists]
 
 
 def test_long_fragments_merge_like_short_ones(tokenizer_json):

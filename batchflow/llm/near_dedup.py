@@ -5,31 +5,28 @@ consistent weighted sampling draws shingles so that two documents draw the same
 one with a probability equal to their weighted Jaccard similarity.  Each shingle
 competes in one of ``SAMPLES`` bins only, so a document is read once however many
 samples there are; an empty bin takes the sample of another one in a fixed order.
-Samples are banded: documents that agree in a band, or in two neighbouring ones,
-are candidates.
-
-Pairs are never listed within a group of candidates.  Every group has a hub, the
-member that shares most bands with others.  Members are compared with their hub by
-the exact weighted Jaccard similarity, and classes are the connected components of
-the links found.  A group whose members are all in one class is settled.  Members of
-the others are grouped anew by their rare shingles, which separates documents that
-have only common passages in common.  These groups go on with more and more hubs
-until each has one class or all its members have been compared.
+Samples are banded: documents that agree in a band are candidates.
+
+All members of a group of candidates are compared by the exact weighted Jaccard
+similarity, yet no pair ever becomes a row.  The texts of a group come together in one
+task, where a product of matrices gives the weight that each two of them share; the task
+returns one link for each text that belongs to others.  Large groups are compared block
+by block.  Classes are the connected components of all links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchflow.llm.components import connected_components
 from batchflow.llm.shingles import mix, shingle_hashes
 from batchflow.llm.storage import store
+from batchflow.operators.joins import checked_broadcast
 
 SIMILARITY = 0.8
 
@@ -37,8 +34,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 SAMPLES = BANDS * ROWS
 
-#: A group has one hub at first, and in every later round so many times more.
-HUBS = 8
+#: Texts that are compared at once, and shingles in one matrix product.
+BLOCK, COLUMNS = 1_024, 4_096
 
 #: Document frequencies are counted by hashed shingle.  The shares of documents
 #: per bucket, and so the weights, do not depend on the size of the corpus.
@@ -103,10 +100,9 @@ def draw_samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
-    """One key per band and one per pair of neighbouring bands."""
+    """One key per band."""
     places = np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bands = mix(mix(samples ^ places).reshape(BANDS, ROWS).sum(axis=1))
-    return np.concatenate([bands, mix(bands + np.roll(bands, 1) * np.uint64(3))]).view(np.int64)
+    return mix(mix(samples ^ places).reshape(BANDS, ROWS).sum(axis=1)).view(np.int64)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -117,72 +113,73 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(common / total) if total else 0.0
 
 
-def rare_shingles(bags: DataFrame) -> DataFrame:
-    """``id, key`` such that documents of ``SIMILARITY`` or more share a key.
+def link_texts(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """For each text, the place of the first one that it resembles, directly or through
+    others; its own place if there is none."""
+    sizes, shingles, amounts = [], [], []
+    for text in texts:
+        own, weight = weighted_shingles(text, weights)
+        # An occurrence weighs the same in all texts, so common ones add up to the
+        # lesser of two weights.
+        each = weights[_frequency_bucket(own)]
+        counts = np.rint(weight / each).astype(np.int64)
+        repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        shingles.append(mix(np.repeat(own, counts) + repeat.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019)))
+        amounts.append(np.repeat(each, counts).astype(np.float64))
+        sizes.append(len(shingles[-1]))
+    total = np.array([a.sum() for a in amounts])
+    text_of, amount = np.repeat(np.arange(len(texts)), sizes), np.concatenate(amounts)
+    _, column, holders = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    # Only shingles of several texts matter.
+    shared = holders > 1
+    held = np.flatnonzero(shared[column])
+    column = (np.cumsum(shared) - 1)[column[held]]
+    held, column = held[np.argsort(column, kind="stable")], np.sort(column)
+    common = np.zeros((len(texts), len(texts)))
+    for first in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        tile = np.zeros((len(texts), COLUMNS))
+        tile[text_of[held[part]], column[part] - first] = np.sqrt(amount[held[part]])
+        common += tile @ tile.T
+    alike = common >= SIMILARITY * (total[:, None] + total - common) - 1e-9
+    np.fill_diagonal(alike, True)
+    first = np.arange(len(texts))
+    while (better := np.where(alike, first, len(texts)).min(axis=1)).tolist() != first.tolist():
+        first = better
+    return first
+
+
+def candidates(keys: DataFrame) -> DataFrame:
+    """``key, id, size`` of the groups with several members, from ``id, key``.  Of groups
+    with the same members one is kept."""
+    hashed = F.xxhash64("id")
+    members = [F.count("*").alias("size"), F.bit_xor(hashed).alias("x"), F.sum(F.shiftrightunsigned(hashed, 32)).alias("y")]
+    groups = keys.groupBy("key").agg(*members).where("size > 1")
+    return keys.join(groups.groupBy("size", "x", "y").agg(F.min("key").alias("key")), "key").select("key", "id", "size")
+
+
+def link_groups(keys: DataFrame, texts: DataFrame, weights: np.ndarray, block: int = BLOCK) -> DataFrame:
+    """Links ``id, other`` that join all texts of ``id, text`` that share a key and are
+    alike to one class.
+
+    A group of more than ``block`` members is dealt to blocks, and each two blocks are
+    compared in a task of their own."""
+    shared_weights = keys.sparkSession.sparkContext.broadcast(weights)
+    id_type = texts.schema["id"].dataType.simpleString()
 
-    ``bags`` has a row ``id, shingle, share`` for every distinct shingle of a
-    document, with its share of the document's weight.  Shingles are put in one
-    order for all documents, the rarest first.  What precedes the first shingle that
-    two near copies share is missing from one of them, so that shingle and all that
-    follow it weigh at least ``SIMILARITY`` of either document.  Only such shingles
-    become keys; passages that many documents share come last and are left out.
-    """
-    known = bags.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
-    from_end = Window.partitionBy("id").orderBy(F.desc("documents"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
-    following = bags.join(known, "shingle").withColumn("following", F.sum("share").over(from_end))
-    return following.where(F.col("following") >= SIMILARITY - 1e-6).select("id", F.col("shingle").alias("key"))
-
-
-def open_groups(keys: DataFrame) -> DataFrame:
-    """``key, id, company`` of the keys that several documents share; ``company``
-    counts the members of all groups of a document."""
-    groups = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = store(keys.join(groups, "key"), "shared-keys")
-    return shared.join(shared.groupBy("id").agg(F.sum("members").alias("company")), "id").select("key", "id", "company")
-
-
-def link_groups(
-    keys: DataFrame,
-    texts: DataFrame,
-    alike: Callable[[Column, Column], Column],
-    regroup: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Links ``id, hub`` that join documents to classes, from ``id, key``.
-
-    ``alike`` decides on two texts of ``id, text``.  It is asked about documents
-    that share a key and are not yet in one class.  Only texts of documents in
-    open groups go on to the next round.  ``regroup`` gives narrower keys for the
-    texts that are left after the first hubs; all that are alike must share one.
-    """
-    # The class of a document is its own id until a link is found.
-    open_ = store(open_groups(keys).withColumn("class", F.col("id")), "open-groups")
-    links, hubs_per_group = None, 1
-    while True:
-        part = F.pmod(F.xxhash64("id"), F.lit(hubs_per_group)).alias("part")
-        best = F.max(F.struct("company", F.col("id").alias("hub"), F.col("class").alias("hub_class")))
-        hubs = open_.groupBy("key", part).agg(best.alias("best")).select("key", "best.hub", "best.hub_class")
-        pairs = open_.join(hubs, "key").where("class <> hub_class")
-        pairs = pairs.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
-        texts = store(texts.join(open_.select("id"), "id", "left_semi"), "open-texts")
-        pairs = pairs.join(texts.select("id", F.col("text").alias("left")), "id")
-        pairs = pairs.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("right")), "hub")
-        found = store(pairs.where(alike(F.col("left"), F.col("right"))).select("id", "hub"), "near-links")
-        links = found if links is None else links.union(found)
-        # A hub has been compared with its whole group and leaves it.
-        rest = open_.join(hubs.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti")
-        if not found.isEmpty():
-            classes = connected_components(links).select(F.col("node").alias("id"), "component")
-            rest = rest.join(classes, "id", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
-        several = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        open_ = store(rest.join(several, "key", "left_semi"), "open-groups")
-        if open_.isEmpty():
-            return links
-        if regroup is not None:
-            members = open_.select("id", "class").distinct()
-            narrower = open_groups(regroup(texts.join(members, "id", "left_semi")))
-            open_, regroup = store(narrower.join(members, "id").select(*open_.columns), "open-groups"), None
-        else:
-            hubs_per_group *= HUBS
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("id", ignore_index=True)
+        first = link_texts(group["text"].tolist(), shared_weights.value)
+        found = pd.DataFrame({"id": group["id"], "other": group["id"].to_numpy()[first]})
+        return found[found["id"] != found["other"]]
+
+    found = store(candidates(keys), "candidates")
+    blocks = F.ceil(F.col("size") / block)
+    dealt = found.withColumn("own", F.pmod(F.xxhash64("id", "key"), blocks))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    dealt = dealt.select("key", "id", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
+    rows = texts.join(checked_broadcast(dealt), "id")
+    return rows.groupBy("key", "low", "high").applyInPandas(compare, f"id {id_type}, other {id_type}")
 
 
 def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,33 +211,19 @@ def group_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     id_type = texts.schema["id"].dataType.simpleString()
     signed = texts.where("id IS NOT NULL").mapInPandas(sign, f"id {id_type}, digest string, keys array<bigint>")
     signed = store(signed, "signatures")
-    firsts = signed.groupBy("digest").agg(F.min("id").alias("first"))
-    same = signed.join(firsts, "digest").select("id", "first")
-    keys = signed.join(firsts, (signed["digest"] == firsts["digest"]) & (signed["id"] == firsts["first"])).select(
-        "id", F.explode("keys").alias("key")
-    )
-
-    @F.pandas_udf("double")
-    def resemblance(left: pd.Series, right: pd.Series) -> pd.Series:
-        bag = lru_cache(maxsize=256)(lambda text: weighted_shingles(text, shared_weights.value))
-        return pd.Series([similarity(bag(a), bag(b)) for a, b in zip(left, right, strict=True)])
-
-    def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for id_, text in zip(batch["id"], batch["text"], strict=True):
-                shingles, own = weighted_shingles(text, shared_weights.value)
-                yield pd.DataFrame({"id": id_, "shingle": shingles.view(np.int64), "share": own / own.sum()})
-
-    def regroup(left: DataFrame) -> DataFrame:
-        bags = left.dropDuplicates(["id"]).mapInPandas(shares, f"id {id_type}, shingle bigint, share double")
-        return rare_shingles(store(bags, "open-shingles"))
-
-    links = link_groups(keys.distinct(), texts, lambda left, right: resemblance(left, right) >= SIMILARITY, regroup)
-    classes = connected_components(links.union(same.where("id <> first")))
+    # Equal bags have equal keys.
+    firsts = store(signed.groupBy("digest").agg(F.min("id").alias("first"), F.any_value("keys").alias("keys")), "bags")
+    links = link_groups(firsts.select(F.col("first").alias("id"), F.explode("keys").alias("key")), texts, weights)
+    own = signed.join(firsts.select("digest", "first"), "digest").groupBy("id").agg(F.collect_set("first").alias("firsts"))
+    own = store(own, "first-texts")
+    # Several texts under one id are one document.
+    joined = own.where("size(firsts) > 1").select(F.explode("firsts").alias("id"), F.col("firsts")[0].alias("other"))
+    classes = connected_components(links.union(joined))
+    known = own.select("id", F.col("firsts")[0].alias("node")).join(classes, "node", "left")
     return (
         texts.select("id")
-        .join(classes.select(F.col("node").alias("id"), "component"), "id", "left")
-        .select("id", F.coalesce("component", "id").alias("class_id"))
+        .join(known, "id", "left")
+        .select("id", F.coalesce("component", "node", "id").alias("class_id"))
     )
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -79,40 +78,54 @@ def test_near_copies_share_a_class(spark):
     assert {r["doc_id"] for r in left.collect()} == set(expected.values())
 
 
-def test_groups_are_searched_beyond_their_first_hub(spark):
-    # One group of candidates in which the member with most company, 9, is like no other.
-    keys = spark.createDataFrame([(i, 1) for i in range(10)] + [(9, 2), (8, 2)], "id int, key int")
-    texts = spark.createDataFrame(enumerate("aabbbbcdef"), "id int, text string")
-    links = near_dedup.link_groups(keys, texts, lambda left, right: left == right)
-    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
-    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 2, 5: 2}
-
-
-def test_large_groups_are_compared_to_the_end(spark):
-    # 400 members of one group, all different but for two.
-    keys = spark.createDataFrame([(i, 1) for i in range(400)], "id int, key int")
-    texts = spark.createDataFrame([(i, str(max(i, 1))) for i in range(400)], "id int, text string")
-    links = near_dedup.link_groups(keys, texts, lambda left, right: left == right)
-    assert [tuple(r) for r in links.collect()] == [(1, 0)]
-
-
-def test_documents_that_are_alike_share_a_rare_shingle(spark):
+@pytest.mark.parametrize("block", [1_024, 7])
+def test_all_members_of_a_group_are_compared(spark, block):
+    # One group of 200 members that share a passage; few of them are alike.
     rng = random.Random(11)
+    passage, texts = prose(rng, 60), []
+    for i in range(180):
+        texts.append(f"{passage} {prose(rng, 60)} {'again and again ' * (i % 3)}")
+    for i in range(20):
+        words = texts[9 * i].split()
+        words[rng.randrange(len(words))] = "changed"
+        texts.append(" ".join(words))
     flat = np.ones(1 << near_dedup._FREQUENCY_BITS, np.float32)
-    common, bags = prose(rng, 150), []
-    for _ in range(40):
-        own = prose(rng, rng.randint(10, 60)).split()
-        for changes in range(3):
-            own[:changes] = prose(rng, changes).split()
-            bags.append(near_dedup.weighted_shingles(f"{common} {' '.join(own)}", flat))
-    rows = [(i, int(s), float(w / b[1].sum())) for i, b in enumerate(bags) for s, w in zip(b[0].view(np.int64), b[1], strict=True)]
-    keys = defaultdict(set)
-    for r in near_dedup.rare_shingles(spark.createDataFrame(rows, "id int, shingle bigint, share double")).collect():
-        keys[r["id"]].add(r["key"])
-    pairs = [(i, j) for i in range(len(bags)) for j in range(i)]
-    alike = [(i, j) for i, j in pairs if near_dedup.similarity(bags[i], bags[j]) >= near_dedup.SIMILARITY]
-    assert len(alike) >= 80 and all(keys[i] & keys[j] for i, j in alike)
-    assert sum(bool(keys[i] & keys[j]) for i, j in pairs) < len(pairs)
+    bags = [near_dedup.weighted_shingles(t, flat) for t in texts]
+    alike = [(i, j) for i in range(200) for j in range(i) if near_dedup.similarity(bags[i], bags[j]) >= near_dedup.SIMILARITY]
+    keys = spark.createDataFrame([(i, k) for i in range(200) for k in (1, 2)], "id int, key int")
+    frame = spark.createDataFrame(enumerate(texts), "id int, text string")
+    links = near_dedup.link_groups(keys, frame, flat, block)
+    found, wanted = (connected_components(x).collect() for x in (links, spark.createDataFrame(alike, "a int, b int")))
+    assert {tuple(r) for r in found} == {tuple(r) for r in wanted} and len(alike) >= 20
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, rng.choice([5, 30, 120])) for _ in range(25)]
+    for _ in range(250):  # copies of copies, further and further from the first
+        words = rng.choice(texts).split()
+        for _ in range(rng.choice([0, 1, 2])):
+            words[rng.randrange(len(words))] = prose(rng, 1)
+        texts.append(" ".join(words))
+    docs = docs_of(spark, texts)
+    weights = near_dedup.shingle_weights(docs)
+    bags = [near_dedup.weighted_shingles(t, weights) for t in texts]
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if classes[i] != classes[j] and near_dedup.similarity(bags[i], bags[j]) >= near_dedup.SIMILARITY:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    found = {r["id"]: r["class_id"] for r in near_dedup.group_near_copies(docs).collect()}
+    assert found == dict(enumerate(classes)) and len(set(classes)) > 25
+
+
+def test_rows_with_one_id_are_one_document(spark):
+    rng = random.Random(13)
+    a, b, c = (prose(rng, 50) for _ in range(3))
+    docs = spark.createDataFrame([(5, a), (5, b), (7, a), (6, b), (None, a), (8, c)], "doc_id bigint, text string")
+    found = {(r["id"], r["class_id"]) for r in near_dedup.group_near_copies(docs).collect()}
+    assert found == {(5, 5), (6, 5), (7, 5), (None, None), (8, 8)}
 
 
 def test_samples_agree_as_often_as_the_similarity():

@@ -46,28 +46,46 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes of every token that is no added one, by id."""
+    letters, added = byte_letters(), {t["content"] for t in spec["added_tokens"]}
+    return {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items() if token not in added}
+
+
+def token_table(tokenizer_json: str) -> pa.Array:
+    """The bytes of all tokens, in the order of their ids."""
+    spec = json.loads(tokenizer_json)
+    tokens = _token_bytes(spec) | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
+
+
+def join_tokens(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The texts of lists of ids; bytes that are not UTF-8 become U+FFFD."""
+    # The bytes of all tokens in a row; each text is a part of them.
+    _, bounds, data = tokens.take(ids.values).buffers()
+    ends = np.frombuffer(bounds, np.int64)[ids.offsets.to_numpy()]
+    whole = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data])
+    try:
+        texts = whole.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = pa.array([text.as_py().decode("utf-8", "replace") for text in whole], pa.large_string())
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.large_string()), texts).cast(pa.string())
+
+
 class BytePairCodec:
-    """Encoder and decoder for one tokenizer file's content."""
+    """Encoder for one tokenizer file's content."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         letters = byte_letters()
         vocab = spec["model"]["vocab"]
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        as_bytes = {token: bytes(letters[c] for c in token) for token in vocab if token not in added}
-        size = max([*vocab.values(), *added.values()]) + 1
-        tokens = [b""] * size
-        for token, value in as_bytes.items():
-            tokens[vocab[token]] = value
-        for token, token_id in added.items():
-            tokens[token_id] = token.encode()
-        self.tokens = pa.array(tokens, pa.large_binary())
         self.byte_ids = {b: vocab[c] for c, b in letters.items()}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.ranks = {(vocab[left], vocab[right]): rank for rank, (left, right) in enumerate(merges)}
         self.merged = [vocab[left + right] for left, right in merges]
         self.inside = bytearray(65_536)
-        for value in as_bytes.values():
+        for value in _token_bytes(spec).values():
             for a, b in zip(value, value[1:], strict=False):
                 self.inside[a << 8 | b] = 1
         self.added = {token: np.array([i], np.int32).tobytes() for token, i in added.items()}
@@ -135,20 +153,6 @@ class BytePairCodec:
         parts = self.added_pattern.split(text)
         return b"".join(self.added.get(part) or b"".join(map(ids_of, find(part))) for part in parts)
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The texts of lists of ids; bytes that are not UTF-8 become U+FFFD."""
-        # The bytes of all tokens in a row; each text is a part of them.
-        parts = self.tokens.take(ids.values)
-        _, bounds, data = parts.buffers()
-        ends = np.frombuffer(bounds, np.int64)[ids.offsets.to_numpy()]
-        missing = ids.is_null()
-        whole = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data])
-        try:
-            texts = whole.cast(pa.large_string())
-        except pa.ArrowInvalid:
-            texts = pa.array([text.as_py().decode("utf-8", "replace") for text in whole], pa.large_string())
-        return pc.if_else(missing, pa.scalar(None, pa.large_string()), texts).cast(pa.string())
-
 
 class _Pieces(dict):
     """Packed ids by piece; emptied when full."""
@@ -206,12 +210,11 @@ def decode_ids(df: DataFrame, tokenizer_json: str, *, ids_col: str = "ids", text
     Null ids give null.  Special tokens are written out.
     """
     keep = [f for f in df.schema.fields if f.name != text_col]
-    shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = df.sparkSession.sparkContext.broadcast(token_table(tokenizer_json))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
         for batch in batches:
-            yield _with(batch, [f.name for f in keep], text_col, own.decode(batch.column(ids_col)))
+            yield _with(batch, [f.name for f in keep], text_col, join_tokens(shared.value, batch.column(ids_col)))
 
     schema = T.StructType([*keep, T.StructField(text_col, T.StringType())])
     return df.select(*[f"`{f.name}`" for f in keep]).mapInArrow(decode, schema)

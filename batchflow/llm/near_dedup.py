@@ -136,9 +136,9 @@ def link_texts(texts: list[str], weights: np.ndarray) -> np.ndarray:
     column = (np.cumsum(shared) - 1)[column[held]]
     held, column = held[np.argsort(column, kind="stable")], np.sort(column)
     common = np.zeros((len(texts), len(texts)))
-    for first in range(0, int(shared.sum()), COLUMNS):
+    for first in range(0, width := int(shared.sum()), COLUMNS):
         part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
-        tile = np.zeros((len(texts), COLUMNS))
+        tile = np.zeros((len(texts), min(COLUMNS, width - first)))
         tile[text_of[held[part]], column[part] - first] = np.sqrt(amount[held[part]])
         common += tile @ tile.T
     alike = common >= SIMILARITY * (total[:, None] + total - common) - 1e-9

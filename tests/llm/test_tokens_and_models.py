@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from batchflow.llm import bpe, language, pieces, secrets, toxicity
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+TOKENS = bpe.token_table(bpe.read_tokenizer(PATH))
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def test_ids_and_text_equal_those_of_the_tokenizers_library(text):
     ids = np.frombuffer(own.encode(text), np.int32).tolist()
     assert ids == other.encode(text, add_special_tokens=False).ids
     lists = [ids, None, ids[: len(ids) // 2], [], ids[len(ids) // 2 :]]  # parts can end within a character
-    decoded = own.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist()
+    decoded = bpe.join_tokens(TOKENS, pa.array(lists, pa.list_(pa.int32()))).to_pylist()
     assert decoded == [None if part is None else other.decode(part, skip_special_tokens=False) for part in lists]
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -182,6 +182,16 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def _encode_column(own: BytePairCodec, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text; null counts as empty."""
+    packed = [own.encode(text) if text else b"" for text in _values(texts)]
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+_IDS = T.ArrayType(T.IntegerType())
+
+
 def encode_texts(df: DataFrame, tokenizer_json: str, *, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``df`` with ``text_col`` replaced by ``ids_col``, its token ids.
 
@@ -189,19 +199,12 @@ def encode_texts(df: DataFrame, tokenizer_json: str, *, text_col: str = "text",
     in a text get their own id, as the tokenizer file declares them.  Other
     columns pass through; one named ``ids_col`` is replaced.
     """
-    keep = [f for f in df.schema.fields if f.name not in (text_col, ids_col)]
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
-        for batch in batches:
-            packed = [own.encode(text) if text else b"" for text in _values(batch.column(text_col))]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield _with(batch, [f.name for f in keep], ids_col, ids)
+    def encode(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [_encode_column(codec(shared.value), batch.column(text_col))]
 
-    schema = T.StructType([*keep, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
-    return df.select(*[f"`{f.name}`" for f in keep], f"`{text_col}`").mapInArrow(encode, schema)
+    return _mapped(df, encode, [text_col], {ids_col: _IDS})
 
 
 def decode_ids(df: DataFrame, tokenizer_json: str, *, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -209,21 +212,41 @@ def decode_ids(df: DataFrame, tokenizer_json: str, *, ids_col: str = "ids", text
 
     Null ids give null.  Special tokens are written out.
     """
-    keep = [f for f in df.schema.fields if f.name != text_col]
     shared = df.sparkSession.sparkContext.broadcast(token_table(tokenizer_json))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [join_tokens(shared.value, batch.column(ids_col))]
+
+    return _mapped(df, decode, [], {text_col: T.StringType()})
+
+
+def encode_and_decode(df: DataFrame, tokenizer_json: str, *, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+    """The outcome of :func:`encode_texts` and :func:`decode_ids` in one step, which
+    needs one Python process instead of two for each task."""
+    shared = df.sparkSession.sparkContext.broadcast((tokenizer_json, token_table(tokenizer_json)))
+
+    def both(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = _encode_column(codec(shared.value[0]), batch.column(text_col))
+        return [ids, join_tokens(shared.value[1], ids)]
+
+    return _mapped(df, both, [text_col], {ids_col: _IDS, text_col: T.StringType()})
+
+
+def _mapped(
+    df: DataFrame, step: Callable[[pa.RecordBatch], list[pa.Array]], used: list[str], added: dict[str, T.DataType]
+) -> DataFrame:
+    """``df`` without the columns ``used`` and with those that ``step`` makes."""
+    keep = [f for f in df.schema.fields if f.name not in used and f.name not in added]
+    names = [*(f.name for f in keep), *added]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _with(batch, [f.name for f in keep], text_col, join_tokens(shared.value, batch.column(ids_col)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in keep), *step(batch)], names=names)
 
-    schema = T.StructType([*keep, T.StructField(text_col, T.StringType())])
-    return df.select(*[f"`{f.name}`" for f in keep]).mapInArrow(decode, schema)
+    schema = T.StructType([*keep, *(T.StructField(name, kind) for name, kind in added.items())])
+    return df.mapInArrow(run, schema)
 
 
 def _values(column: pa.Array) -> Iterator:
     """Python values one by one, so that only one document is unpacked at a time."""
     return (value.as_py() for value in column)
-
-
-def _with(batch: pa.RecordBatch, keep: list[str], name: str, column: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*[batch.column(k) for k in keep], column], names=[*keep, name])

@@ -45,9 +45,8 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
     The tokenizer is ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
-    tokenizer = byte_pair_tokenizer()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    decoded = bpe.encode_and_decode(docs, byte_pair_tokenizer())
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

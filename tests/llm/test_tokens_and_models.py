@@ -53,6 +53,8 @@ def test_encoding_round_trip_with_nulls_and_long_texts(spark, tokenizer_json):
     docs = spark.createDataFrame(rows, "doc_id int, text string, ids string")
     decoded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer_json), tokenizer_json)
     assert {r["doc_id"]: r["text"] for r in decoded.collect()} == {r[0]: r[1] or "" for r in rows}
+    in_one_step = bpe.encode_and_decode(docs, tokenizer_json)
+    assert in_one_step.columns == decoded.columns and sorted(map(repr, in_one_step.collect())) == sorted(map(repr, decoded.collect()))
     assert bpe.encode_texts(docs.limit(0), tokenizer_json).count() == 0
 
 

@@ -39,8 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    tokenizer = byte_pair_tokenizer()
-    return bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    return bpe.encode_and_decode(docs, byte_pair_tokenizer())
 
 
 STAGES = [

@@ -68,13 +68,6 @@ def global_sort(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
-def secondary_sort(df: DataFrame, primary: str, secondary: str, *more: Column | str) -> DataFrame:
-    """Rows in one global order by ``primary``, then ``secondary`` (then
-    ``more``), both ascending, laid out over range partitions in that order;
-    duplicates are kept."""
-    return global_sort(df, [primary, secondary, *more])
-
-
 def with_global_position(
     df: DataFrame,
     order: Sequence[Column | str],

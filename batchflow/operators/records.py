@@ -147,24 +147,6 @@ def parse_integer_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
     return parsed.select(*lines.columns, x.alias("x"), y.alias("y"), rest.alias("rest"))
 
 
-def cast_int_columns(df: DataFrame, cols: Sequence[str], on_error: str = "fail") -> DataFrame:
-    """Convert text columns to 32-bit integers.
-
-    ``on_error="fail"`` fails the job on the first value that is not a 32-bit
-    integer; ``on_error="null"`` gives NULL instead.
-    """
-    if on_error not in ("fail", "null"):
-        raise ValueError("on_error must be 'fail' or 'null'")
-    out = {}
-    for c in cols:
-        out[c] = (
-            require_int32(c, f"column {c} is not a 32-bit integer")
-            if on_error == "fail"
-            else parse_int32(c)
-        )
-    return df.withColumns(out)
-
-
 def parse_int_lines(lines: DataFrame, col: str = "value", drop_empty: bool = True) -> DataFrame:
     """Integer-list lines as ``n INT``.  Empty lines are dropped first unless
     ``drop_empty`` is false, in which case an empty line fails the job like any

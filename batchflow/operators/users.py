@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchflow.functions.json import STRICT_JSON, flat_json, single_object
+from batchflow.functions.json import STRICT_JSON, single_object
 from batchflow.operators.columns import with_columns_once
 from batchflow.operators.ordering import with_global_position
 
@@ -216,10 +216,3 @@ def assign_ids(
         top = existing.agg(F.max(id_col).alias("m")).first()["m"]
         start = max(start, (top or 0) + 1)
     return with_global_position(df, order_by, pos_col=id_col, start=start)
-
-
-def export_json(df: DataFrame, cols: Sequence[str] = ("id", "name", "age", "sex")) -> DataFrame:
-    """``value``: one flat JSON object per row with ``cols`` in order, NULL
-    fields written as ``null``."""
-    return df.select(flat_json(*cols).alias("value"))
-

@@ -32,3 +32,16 @@ def text_files_in_order(folder: str) -> list[list[str]]:
             text = fh.read()
         out.append(text.split("\n")[:-1] if text else [])
     return out
+
+
+def most_rows(plan, step: str = "") -> int:
+    """The most rows that any step of a finished plan, or any whose name begins with
+    ``step``, has put out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan(), step)
+    if kind.endswith("QueryStageExec"):
+        return most_rows(plan.plan(), step)
+    rows, below = plan.metrics().get("numOutputRows"), plan.children()
+    own = rows.get().value() if rows.isDefined() and kind.startswith(step) else 0
+    return max([own, *(most_rows(below.apply(i), step) for i in range(below.size()))])

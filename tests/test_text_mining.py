@@ -14,7 +14,7 @@ from batchflow.operators.associations import word_associations
 from batchflow.operators.periods import activity_periods
 from batchflow.operators.phrases import build_phrase_index, search_phrases
 from batchflow.operators.similarity import SHORT, similar_texts
-from tests.helpers import lines_df
+from tests.helpers import lines_df, most_rows
 
 
 def distance(a: str, b: str) -> int:
@@ -90,6 +90,15 @@ def test_phrase_search_equals_a_scan(spark, scratch):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_phrases_that_share_a_pair_do_not_multiply_its_places(spark, scratch):
+    build_phrase_index(lines_df(spark, ["the the the w7", "the the w8"] * 500), scratch + "/index")
+    phrases = spark.createDataFrame([(f"the the w{i}",) for i in range(200)], "phrase string")
+    found = search_phrases(spark, scratch + "/index", phrases)
+    plan = found._jdf.queryExecution().executedPlan()
+    found._jdf.collectToPython()
+    assert found.count() == 1000 and most_rows(plan) <= 3500
+
+
 def test_periods_equal_walking_through_all_events(spark):
     rng = random.Random(4)
     start = dt.datetime(2026, 3, 28)  # clocks change in many time zones

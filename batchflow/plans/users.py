@@ -54,14 +54,16 @@ def requested_id(id_text: str = "id_text") -> F.Column:
     return parse_int32(id_text).cast("bigint")
 
 
-def answer_lookups(lookups: DataFrame, users: DataFrame) -> DataFrame:
+def answer_lookups(
+    lookups: DataFrame, users: DataFrame, max_broadcast_rows: int = J.DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """One row per lookup: ``lookup_id, found, id, name, age, sex, body``
     (public record and its JSON; NULLs when not found).  The user table is
-    broadcast when proven small, else both sides are shuffled and adaptive
+    broadcast up to ``max_broadcast_rows`` rows, if proven small, else both sides are shuffled and adaptive
     execution splits a hot id."""
     public = U.project_columns(users).withColumn("body", flat_json("id", "name", "age", "sex"))
     requests = lookups.select("lookup_id", requested_id().alias("id"))
-    answered = J.lookup_by_key(requests, public, "id", bound=users)
+    answered = J.lookup_by_key(requests, public, "id", max_broadcast_rows, bound=users)
     return answered.select(
         "lookup_id",
         "found",

@@ -157,11 +157,16 @@ def map_side_join_stream_counters(spark: SparkSession, tables_dir: str) -> DataF
 # -- user lookups ------------------------------------------------------------
 
 
+# Every micro-batch sends a broadcast table through the Spark driver anew, so only a
+# small user table is broadcast.
+STREAM_BROADCAST_ROWS = 50_000
+
+
 def run_user_lookup_stream(lookups: DataFrame, users: DataFrame, out: str) -> DataFrame:
     """Answer streamed lookups against the static user table; answers go to a
     parquet file sink, whose commit log gives exactly-once output.  Returns
     ``lookup_id, found, id, name, age, sex, body``."""
-    answers = answer_lookups(lookups, users)
+    answers = answer_lookups(lookups, users, STREAM_BROADCAST_ROWS)
     writer = answers.writeStream.format("parquet").option("path", f"{out}/answers")
     _run(writer, f"{out}/checkpoint")
     return lookups.sparkSession.read.parquet(f"{out}/answers")

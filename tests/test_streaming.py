@@ -113,3 +113,28 @@ def test_lookup_join_stream_restarts_after_a_stop_in_its_lookup(spark, scratch,
     lines_df(spark, ["7 math 90"], "b.txt").write.mode("append").parquet(src)
     final = S.run_lookup_join_stream(names, stream_of(spark, src, names.schema), out)
     assert [tuple(r) for r in final.collect()] == [("7", "ann", "math", "90")]
+
+
+def test_lookup_stream_broadcasts_small_user_tables_only(spark, scratch, monkeypatch):
+    # Made-up users; without a hint Spark itself broadcasts none here.
+    size = S.STREAM_BROADCAST_ROWS + 1
+    stored = "id", "concat('n', id) AS f_name", "1 AS f_age", "'' AS f_sex"
+    src, plans = os.path.join(scratch, "src"), []
+    spark.createDataFrame([(1, "7"), (2, "-1")], "lookup_id bigint, id_text string").write.parquet(src)
+    lookups = stream_of(spark, src, "lookup_id bigint, id_text string")
+
+    def answers_of(lookups, *rest):
+        plans.append(answer_lookups(spark.read.parquet(src), *rest)._jdf.queryExecution().executedPlan().toString())
+        return answer_lookups(lookups, *rest)
+
+    monkeypatch.setattr(S, "answer_lookups", answers_of)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (size, 10):
+            users = spark.range(rows).selectExpr(*stored)
+            found = S.run_user_lookup_stream(lookups, users, f"{scratch}/{rows}").collect()
+            assert sorted((r["lookup_id"], r["name"]) for r in found) == [(1, "n7"), (2, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ["Broadcast" in plan for plan in plans] == [False, True]

@@ -41,7 +41,15 @@ def tokenize(
 def word_count(
     lines: DataFrame, col: str = "value", keep_empty: bool = True, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``[by...,] word, cnt`` with one row per distinct token (per group)."""
+    """``[by...,] word, cnt`` with one row per distinct token (per group).
+
+    Per group, a task's memory grows with its distinct pairs of group and token.  So the
+    lines of a group are brought together first, where most of its tokens repeat, in
+    parts of even size; a very large group is split."""
+    if by:
+        # A hash, not the columns themselves: counts of a split group are still added up.
+        near = lines.withColumn("_near", F.xxhash64(*by)).hint("rebalance", "_near")
+        lines = near.select(*dict.fromkeys([*by, col]))
     tokens = tokenize(lines, col, keep_empty=keep_empty, keep=by)
     return tokens.groupBy(*by, "word").agg(F.count("*").alias("cnt"))
 

@@ -14,6 +14,7 @@ from batchflow.operators.associations import word_associations
 from batchflow.operators.periods import activity_periods
 from batchflow.operators.phrases import build_phrase_index, search_phrases
 from batchflow.operators.similarity import SHORT, similar_texts
+from batchflow.operators.text import word_count
 from tests.helpers import lines_df, most_rows
 
 
@@ -99,6 +100,15 @@ def test_phrases_that_share_a_pair_do_not_multiply_its_places(spark, scratch):
     assert found.count() == 1000 and most_rows(plan) <= 3500
 
 
+def test_words_of_a_file_are_counted_together(spark):
+    values = [" ".join(f"w{i}" for i in range(500))] * 40
+    lines = lines_df(spark, values, "a.txt").repartition(40)
+    counts = word_count(lines, by=["path"])
+    plan = counts._jdf.queryExecution().executedPlan()
+    assert counts._jdf.collectToPython() and {r["cnt"] for r in counts.collect()} == {40}
+    assert most_rows(plan, "HashAggregate") <= 1000
+
+
 def test_periods_equal_walking_through_all_events(spark):
     rng = random.Random(4)
     start = dt.datetime(2026, 3, 28)  # clocks change in many time zones

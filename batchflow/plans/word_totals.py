@@ -12,6 +12,7 @@ last, makes them valid; what a crashed run left behind is never read.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,24 @@ def _last_run(spark: SparkSession, store: str) -> tuple[int, str]:
 def changed_lines(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
     """Lines of some ``files`` of ``folder``.  The names are compared before any file is
     opened."""
+    # One expression for all names: a column for each takes half a minute for 80,000 files.
+    names = ", ".join("'" + file.replace("\\", "\\\\").replace("'", "\\'") + "'" for file in files)
+    return _lines(spark, folder).filter(f"file IN ({names})" if files else "false")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return lines.filter(F.col("_metadata.file_path").isin(files)).select(F.col("_metadata.file_path").alias("file"), "value")
+    return lines.select(F.col("_metadata.file_path").alias("file"), "value")
+
+
+def _count_per_file(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``file, word, cnt``.  What the names of all ``files`` begin with is left out while
+    words are counted, since every pair of file and word holds a name."""
+    ends = files.agg(F.min("file"), F.max("file")).first()
+    start = os.path.commonprefix([name or "" for name in ends])
+    short = lines.select(F.substring("file", len(start) + 1, 2**31 - 1).alias("file"), "value")
+    counts = T.word_count(short, by=["file"])
+    return counts.select(F.concat(F.lit(start), "file").alias("file"), "word", "cnt")
 
 
 def refresh_word_counts(spark: SparkSession, folder: str, store: str) -> DataFrame:
@@ -62,7 +79,8 @@ def refresh_word_counts(spark: SparkSession, folder: str, store: str) -> DataFra
     known = read_appended(spark, f"{store}/listings/{last or 'none'}", LISTING)
     version = ["file", "changed_at", "size"]
     listing = _listing(spark, folder).join(known, version, "left")
-    listing.withColumn("run", F.coalesce("run", F.lit(run))).write.parquet(f"{store}/listings/{run}")
+    # Few files for the names: the tasks that list a folder see some thirty files each.
+    listing.withColumn("run", F.coalesce("run", F.lit(run))).hint("rebalance").write.parquet(f"{store}/listings/{run}")
     present = spark.read.schema(LISTING).parquet(f"{store}/listings/{run}")
 
     new = present.filter(F.col("run") == run)
@@ -70,9 +88,8 @@ def refresh_word_counts(spark: SparkSession, folder: str, store: str) -> DataFra
         # The Spark driver holds the names of a folder's files for any read.
         lines = changed_lines(spark, folder, [row["file"] for row in new.select("file").collect()])
     else:
-        everything = spark.read.option("recursiveFileLookup", "true").text(folder)
-        lines = everything.select(F.col("_metadata.file_path").alias("file"), "value")
-    T.word_count(lines, by=["file"]).write.parquet(f"{store}/files/run={run}")
+        lines = _lines(spark, folder)
+    _count_per_file(lines, new).write.parquet(f"{store}/files/run={run}")
     added = spark.read.schema("file string, word string, cnt bigint").parquet(f"{store}/files/run={run}")
 
     gone = known.join(present, ["file", "run"], "left_anti").select("file", "run")

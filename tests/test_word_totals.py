@@ -3,6 +3,7 @@ texts are made up for the tests."""
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 from collections import Counter
@@ -71,3 +72,21 @@ def test_a_run_that_crashed_is_repeated(spark, scratch, monkeypatch):
             word_totals.refresh_word_counts(spark, root, store)
     rows = word_totals.refresh_word_counts(spark, root, store).collect()
     assert {tuple(r) for r in rows} == {("a", 1, 0), ("b", 2, 1), ("c", 1, 1)}
+
+
+def test_names_with_quotes_are_found(spark, scratch):
+    for name in ("it's.txt", 'a "b".txt', "c\\d.txt", "e.txt"):
+        write(scratch + "/texts", name, ["a", "b"])
+    files = [r["file"] for r in word_totals._listing(spark, scratch + "/texts").collect()]
+    chosen = sorted(f for f in files if not f.endswith("e.txt"))
+    assert sorted(r["file"] for r in word_totals.changed_lines(spark, scratch + "/texts", chosen).collect()) == chosen
+    assert word_totals.changed_lines(spark, scratch + "/texts", []).count() == 0
+
+
+def test_names_of_many_files_are_stored_together(spark, scratch):
+    root, store = scratch + "/texts", scratch + "/store"
+    for i in range(80):
+        write(root, f"{i}.txt", ["a"])
+    for _ in range(2):
+        word_totals.refresh_word_counts(spark, root, store)
+    assert [len(glob.glob(f"{run}/part-*")) for run in glob.glob(f"{store}/listings/*")] == [1, 1]

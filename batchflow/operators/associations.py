word_associations: pair the frequent words of each line in place

Symptom: word_associations spilled to disk when tasks were large. It spread lines into single words and then gathered the frequent ones by line again, so tasks sorted all their words.
Evidence: over 2.6 million lines with 4 tasks and a heap of 1 GB, both steps that gather words by line spilled, 194 MB in total. With tasks of 16 MB that shuffle wrote 77 of 96 MB.
Fix: the frequent words, a list of bounded size, filter each line's words, and pairs are formed within the line. No words are sorted or shuffled by line. Lines are also no longer split twice per pass, or split only to see whether they hold a word.
Effect: at 1 GB of input CPU 1103 -> 773 s, shuffle 0.82 -> 0.06 GB, spill 0.87 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 38 -> 101 MB; at 6 GB of input CPU 5371 -> 4704 s, shuffle 4.95 -> 0.29 GB, spill 7.48 -> 0.00 GB, read 10.19 -> 10.19 GB, longest task 50 -> 72 s, peak JVM execution memory of a task 38 -> 101 MB; with hot keys, at 1 GB of input CPU 1071 -> 817 s, shuffle 0.82 -> 0.06 GB, spill 0.87 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 38 -> 101 MB.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchflow.functions.text import split_ws
+from batchflow.functions.text import ASCII_WS_CHARS, split_ws
+from batchflow.operators.columns import with_columns_once
 from batchflow.operators.joins import checked_broadcast
 from batchflow.sources.tables import stored
 
@@ -21,25 +22,25 @@ def word_associations(lines: DataFrame, one_in: int = 1000, col: str = "value")
 
     No pair can be more frequent than its words, so rare words are dropped before
     pairs are formed.  What is left is small: at most ``one_in`` times the mean number
-    of words in a line.
+    of words in a line.  With it as a plain list, each line is reduced to its frequent
+    words and paired on its own, so no task has to sort or collect words by line.
     """
+    # A line with anything but white space has a word; no need to split it for that.
+    total = lines.filter(F.ltrim(F.col(col), F.lit(ASCII_WS_CHARS)) != "").count()
     words = F.array_distinct(F.filter(split_ws(col), lambda w: w != ""))
-    # The line's number is only used to bring its frequent words together again.
-    held = lines.select(F.monotonically_increasing_id().alias("line"), words.alias("words")).filter(F.size("words") > 0)
-    total = held.count()
-    held = held.select("line", F.explode("words").alias("word"))
-    frequent = held.groupBy("word").agg(F.count("*").alias("lines")).filter(F.col("lines") * one_in >= total)
-    frequent = stored(frequent.withColumn("code", F.row_number().over(Window.orderBy("word"))), "frequent-words")
-    coded = held.join(checked_broadcast(frequent.select("word", "code")), "word")
-    per_line = coded.groupBy("line").agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    firsts = per_line.select("codes", F.posexplode("codes").alias("at", "a"))
-    pairs = firsts.select("a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("b"))
-    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("lines")).filter(F.col("lines") * one_in >= total)
+    singles = lines.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
+    frequent = stored(singles.filter(F.col("lines") * one_in >= total), "frequent-words")
+    names = [row["word"] for row in frequent.select("word").collect()]
+    kept = F.sort_array(F.array_distinct(F.filter(split_ws(col), lambda w: w.isin(names))))
+    held = with_columns_once(lines.select(col), {"words": kept})
+    firsts = held.select("words", F.posexplode("words").alias("at", "word_a"))
+    pairs = firsts.select("word_a", F.explode(F.slice("words", F.col("at") + 2, F.size("words"))).alias("word_b"))
+    counted = pairs.groupBy("word_a", "word_b").agg(F.count("*").alias("lines")).filter(F.col("lines") * one_in >= total)
+    known = checked_broadcast(frequent)
     for side in ("a", "b"):
-        names = frequent.select(
-            F.col("code").alias(side), F.col("word").alias(f"word_{side}"), F.col("lines").alias(f"lines_{side}")
+        counted = counted.join(
+            known.select(F.col("word").alias(f"word_{side}"), F.col("lines").alias(f"lines_{side}")), f"word_{side}"
         )
-        counted = counted.join(checked_broadcast(names), side)
     # Products of counts can exceed 64 bits.
     together = F.col("lines").cast("decimal(19,0)") * F.lit(total).cast("decimal(19,0)")
     by_chance = F.col("lines_a").cast("decimal(19,0)") * F.col("lines_b").cast("decimal(19,0)")

@@ -70,6 +70,21 @@ def test_associations_of_lines_without_words(spark):
     assert word_associations(lines_df(spark, ["", " "])).count() == 0
 
 
+def test_associations_of_odd_lines(spark):
+    values = [None, "", " \t", "\x0b", "\u00a0", "it's \\d", " it's\t\\d it's", "é", "é", "a b"]
+    found = word_associations(spark.createDataFrame([(v,) for v in values], "value string"))
+    # Of ten lines, six have a word; a no-break space is one.
+    assert sorted(tuple(r) for r in found.collect()) == [("\\d", "it's", 2, 2, 2, 3.0), ("a", "b", 1, 1, 1, 6.0)]
+
+
+def test_words_are_paired_without_gathering_them_by_line(spark):
+    found = word_associations(lines_df(spark, [f"a b w{i}" if i % 2 else "c" for i in range(5000)]))
+    plan = found._jdf.queryExecution().executedPlan()
+    found._jdf.collectToPython()
+    assert [tuple(r) for r in found.collect()] == [("a", "b", 2500, 2500, 2500, 2.0)]
+    assert most_rows(plan, "ObjectHashAggregate") == 0 and most_rows(plan, "BroadcastHashJoin") == 1
+
+
 def test_phrase_search_equals_a_scan(spark, scratch):
     rng = random.Random(3)
     words = ["the", "the", "the", "a", "of", "tree", "Tree", "tree.", "é", "rare"]
